@@ -19,13 +19,16 @@ from slicewright.functions.text import (
     WHITESPACE,
     batch_date,
     file_stem,
+    instant_to_ntz,
+    ntz_micros,
+    ntz_to_instant,
     strip_whitespace,
     trim_spaces,
     utc_date,
 )
 
 __all__ = [
-    "FAILED", "SUCCESS", "WHITESPACE", "batch_date", "database_name", "file_stem",
+    "FAILED", "SUCCESS", "WHITESPACE", "batch_date", "database_name", "file_stem", "instant_to_ntz",
     "is_success_status", "ledger_message", "load_mode", "mixed_status",
-    "normalized_status", "strip_whitespace", "target_name", "trim_spaces", "utc_date",
+    "normalized_status", "ntz_micros", "ntz_to_instant", "strip_whitespace", "target_name", "trim_spaces", "utc_date",
 ]

@@ -40,3 +40,32 @@ def batch_date(c: Column | str) -> Column:
 def utc_date(c: Column | str) -> Column:
     """Calendar date of a timestamp without time zone (stored as UTC)."""
     return F.to_date(_col(c))
+
+
+def _ntz_epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def ntz_micros(c: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp without time zone.
+
+    Built from its date and time-of-day fields, which never depend on the
+    session time zone.
+    """
+    ts = _col(c)
+    day = F.unix_date(F.to_date(ts)).cast("long") * F.lit(86_400_000_000)
+    clock = (F.hour(ts).cast("long") * F.lit(3_600_000_000)
+             + F.minute(ts).cast("long") * F.lit(60_000_000)
+             + (F.extract(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long"))
+    return day + clock
+
+
+def ntz_to_instant(c: Column | str) -> Column:
+    """The instant of a UTC wall-clock timestamp, whatever the session time
+    zone (event-time watermarks need time-zone-aware timestamps)."""
+    return F.timestamp_micros(ntz_micros(c))
+
+
+def instant_to_ntz(c: Column | str) -> Column:
+    """The UTC wall-clock timestamp of an instant, whatever the session zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), _ntz_epoch())

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicewright.functions import is_success_status, ledger_message, mixed_status
+from slicewright.functions import is_success_status, ledger_message, mixed_status, ntz_micros
 from slicewright.functions.flags import FAILED, SUCCESS
 from slicewright.operators.planning import pending_ledger_condition
 
@@ -22,16 +22,12 @@ LEDGER_COLUMNS = [
     "load_message", "updated_at",
 ]
 
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-
-
 def _asc_nulls_last(c: Column) -> list[Column]:
     return [c.isNull(), c]
 
 
 def _desc_nulls_last(c: Column, micros: bool = False) -> list[Column]:
-    value = F.timestamp_diff("MICROSECOND", _epoch(), c) if micros else c
+    value = ntz_micros(c) if micros else c
     return [c.isNull(), -value]
 
 
