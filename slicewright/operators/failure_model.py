@@ -85,34 +85,69 @@ def failure_label(outcomes: DataFrame) -> DataFrame:
     return outcomes.withColumn("label", (~is_success_status("status")).cast("double"))
 
 
-def train_failure_model(features: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    """Fit the model on labelled feature rows."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
-                            outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC,
-                                outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                            elasticNetParam=0.0, maxIter=100)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(features)
+def weighted_rows(features: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Collapse labelled rows to one row per distinct (features, label) with
+    its count as weight.  The number of distinct combinations is bounded by
+    the feature space, not by the outcome log, so training cost stops
+    growing with the data while the fitted model stays the same."""
+    return (features.groupBy(*extra, *CATEGORICAL, *NUMERIC, "label")
+            .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+
+
+def feature_encoder(rows: DataFrame) -> PipelineModel:
+    """Index and one-hot the categorical features and assemble the vector."""
+    index = [f"{c}_ix" for c in CATEGORICAL]
+    onehot = [f"{c}_oh" for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=index, handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=index, outputCols=onehot, handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=onehot + NUMERIC, outputCol="features")
+    return Pipeline(stages=[indexer, encoder, assembler]).fit(rows)
+
+
+def _regression(reg_param: float) -> LogisticRegression:
+    return LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                              regParam=reg_param, elasticNetParam=0.0, maxIter=25)
 
 
 def log_loss(scored: DataFrame, eps: float = 1e-15) -> float:
-    """Mean log loss of ``p_fail`` against ``label``."""
+    """Mean log loss of ``p_fail`` against ``label`` (weighted when the rows
+    carry a ``weight``)."""
     p = F.least(F.greatest(F.col("p_fail"), F.lit(eps)), F.lit(1 - eps))
     y = F.col("label")
-    return scored.agg(F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p)))).first()[0]
-
-
-def fit_with_validation(train: DataFrame, validation: DataFrame,
-                        grid: tuple[float, ...] = (0.003, 0.03, 0.3, 3.0)) -> PipelineModel:
-    """Choose the regularisation with the lowest validation log loss, then
-    refit on training and validation rows together.  When no feature carries
-    signal, strong regularisation wins and the model predicts close to the
-    base failure rate."""
-    best = min(grid, key=lambda reg: log_loss(score(train_failure_model(train, reg), validation)))
-    return train_failure_model(train.unionByName(validation), best)
+    w = F.col("weight") if "weight" in scored.columns else F.lit(1.0)
+    loss = -(y * F.log(p) + (1 - y) * F.log(1 - p))
+    return scored.agg(F.sum(w * loss) / F.sum(w)).first()[0]
+
+
+def fit_with_validation(labelled: DataFrame, is_validation: F.Column,
+                        grid: tuple[float, ...] = (0.01, 0.1, 1.0, 100.0)) -> PipelineModel:
+    """Choose the regularisation with the lowest log loss on the validation
+    rows, then refit on all labelled rows.
+
+    Rows are collapsed to weighted feature combinations and encoded once;
+    only the regression is refitted per candidate.  The strongest candidate
+    is close to the constant base rate, which wins when no feature carries
+    signal.
+    """
+    weighted = weighted_rows(labelled.withColumn("_valid", is_validation), ("_valid",)).cache()
+    try:
+        encoder = feature_encoder(weighted)
+        # Few rows (one per feature combination): one partition keeps each
+        # optimiser iteration to a single task.
+        encoded = (encoder.transform(weighted).select("_valid", "features", "label", "weight")
+                   .coalesce(1).cache())
+        train, valid = encoded.where(~F.col("_valid")), encoded.where(F.col("_valid"))
+
+        def validation_loss(reg: float) -> float:
+            scored = _regression(reg).fit(train).transform(valid)
+            return log_loss(scored.withColumn("p_fail", vector_to_array("probability")[1]))
+
+        best = min(grid, key=validation_loss)
+        model = PipelineModel(stages=[encoder, _regression(best).fit(encoded)])
+        encoded.unpersist()
+        return model
+    finally:
+        weighted.unpersist()
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:

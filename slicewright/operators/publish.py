@@ -146,6 +146,15 @@ def publish_impact(source: DataFrame, target: DataFrame, slice_value: str, batch
                                        "rows_after"]])
 
 
+def _rows_observed(observation: Observation, rows: DataFrame) -> int:
+    """Rows counted by an observation during a write; when adaptive execution
+    pruned an empty input before the counter ran, count the rows directly."""
+    try:
+        return int(observation.get["rows"])
+    except Exception:
+        return rows.count()
+
+
 def publish_to_table(table: FileTable, slice_rows: DataFrame, mode: str, slice_value: str,
                      batch: str | None) -> int:
     """Publish the projected slice rows to ``table`` in ``mode``; returns the
@@ -181,7 +190,7 @@ def publish_to_table(table: FileTable, slice_rows: DataFrame, mode: str, slice_v
         kept = delete_where(current.where(in_scope),
                             delete_predicate(PURGE, slice_value, batch, sc, bc))
         table.replace(kept.unionByName(incoming), slice_value, scope)
-    return int(written.get["rows"])
+    return _rows_observed(written, incoming_rows(slice_rows, mode, batch, bc))
 
 
 def append_to_table(table: FileTable, rows: DataFrame) -> None:
@@ -235,7 +244,7 @@ def backfill_batches(table: FileTable, slice_rows: DataFrame, slice_value: str,
            .select(bc).distinct().collect()]
     new = [r[0] for r in slice_rows.where(in_range).select(bc).distinct().collect()]
     table.replace(incoming, slice_value, sorted(set(old) | set(new)))
-    return int(written.get["rows"])
+    return _rows_observed(written, slice_rows.where(in_range))
 
 
 def replay_purge_batches(table: FileTable, slice_rows: DataFrame, slice_value: str,

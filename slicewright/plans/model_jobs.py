@@ -23,9 +23,9 @@ def load_failure_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = failure_model.item_features(outcomes, t.file_log(), t.config(), t.rules(),
                                         DEFAULT_RUN.known_sources)
     train = feats.where(~is_held_out(F.col("file_id")))
-    # Every fifth training file validates the choice of regularisation.
+    # One training file in four validates the choice of regularisation.
     validating = F.pmod(F.col("file_id"), F.lit(5)) == 1
-    model = failure_model.fit_with_validation(train.where(~validating), train.where(validating))
+    model = failure_model.fit_with_validation(train, validating)
     test_items = (outcomes.where(is_held_out(F.col("file_id")))
                   .select("conf_id", "file_id").distinct())
     test = failure_model.item_features(test_items, t.file_log(), t.config(), t.rules(),

@@ -165,11 +165,11 @@ class BatchRun:
     run_root: str                 # plan and outcome tables of each run
 
     @staticmethod
-    def ledger_table(spark: SparkSession, path: str) -> FileTable:
+    def ledger_table(spark: SparkSession, path: str, seed: DataFrame | None = None) -> FileTable:
         """The ledger as a table partitioned by (batch, data source), so a run
         rewrites only the partition of its own batch and source system."""
         return FileTable(spark, path, slice_col="batch_id", batch_col="data_source",
-                         schema=INGEST_LEDGER)
+                         schema=INGEST_LEDGER, seed=seed)
 
 
 def plan_batch(run: BatchRun, spec: RunSpec) -> DataFrame:
@@ -221,17 +221,17 @@ def run_batch(run: BatchRun, spec: RunSpec, parallelism: int = 4) -> DataFrame:
 # --------------------------------------------------------------------------
 def prepare_run(spark: SparkSession, tables_dir: str, spec: RunSpec = DEFAULT_RUN,
                 label: str = "run") -> BatchRun:
-    """A fresh warehouse under the shared folder, holding the folder's
-    warehouse tables as ``<db>.mart.wh_*`` targets and its ingest ledger as
-    the living ledger; the folder's published tables form the lake."""
+    """A fresh warehouse under the shared folder whose ``<db>.mart.wh_*``
+    targets start as the folder's warehouse tables and whose living ledger
+    starts as the folder's ingest ledger (each copied in on its first write);
+    the folder's published tables form the lake."""
     folder = TableFolder(spark, tables_dir)
     root = new_run_folder(spark, label)
-    warehouse = Warehouse(spark, f"{root}/warehouse")
     db = database_name(spec.base_database, spec.environment)
-    for name in ("wh_claim_lines", "wh_member_profiles"):
-        warehouse.table(f"{db}.mart.{name}").create(folder.read(name))
-    ledger = BatchRun.ledger_table(spark, f"{root}/control/ingest_ledger")
-    ledger.create(folder.ledger())
+    seeds = {f"{db}.mart.{name}": folder.read(name)
+             for name in ("wh_claim_lines", "wh_member_profiles")}
+    warehouse = Warehouse(spark, f"{root}/warehouse", seeds=seeds)
+    ledger = BatchRun.ledger_table(spark, f"{root}/control/ingest_ledger", seed=folder.ledger())
     catalog = SourceCatalog.lake_from_folder(spark, folder, spec.lake_schema, spec.lake_tables)
     return BatchRun(spark, folder, ledger, catalog, warehouse, f"{root}/runs")
 

@@ -60,6 +60,14 @@ def unescape_partition_value(text: str) -> str | None:
     return unquote(text)
 
 
+def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
+    """Ask adaptive execution to size the write tasks by these partition
+    columns: each partition value goes to few tasks (few files), small ones
+    are coalesced and skewed ones split, so a hot slice or batch never lands
+    in one task."""
+    return df.hint("rebalance", *cols)
+
+
 def _token() -> str:
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     return f"{now}-{uuid.uuid4().hex[:10]}"
@@ -69,13 +77,17 @@ class FileTable:
     """A Parquet table partitioned by (slice, batch) at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, slice_col: str = "data_src_nm",
-                 batch_col: str = "batch_id", schema: T.StructType | None = None):
+                 batch_col: str = "batch_id", schema: T.StructType | None = None,
+                 seed: DataFrame | None = None):
+        """``seed``, when given, holds the table's contents until its first
+        write: reads come from it, and the first write copies it in."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.slice_col = slice_col
         self.batch_col = batch_col
         self.fs = FileSystem(spark)
         self._schema = schema
+        self._seed = seed
 
     # ------------------------------------------------------------------ layout
     @property
@@ -94,9 +106,22 @@ class FileTable:
 
     # ------------------------------------------------------------------ schema
     def exists(self) -> bool:
-        return self._schema is not None or self.fs.exists(self._schema_file)
+        return (self._schema is not None or self._seed is not None
+                or self.fs.exists(self._schema_file))
+
+    def _written(self) -> bool:
+        return self.fs.exists(self._schema_file)
+
+    def _materialize(self) -> None:
+        """Copy the seed in before the first write."""
+        if self._seed is not None and not self._written():
+            seed, self._seed = self._seed, None
+            self.create(seed.select(*(self._schema or seed.schema).names))
+        self._seed = None
 
     def schema(self) -> T.StructType:
+        if self._schema is None and self._seed is not None:
+            self._schema = self._seed.schema
         if self._schema is None:
             if not self.fs.exists(self._schema_file):
                 raise LookupError(f"table {self.path} does not exist")
@@ -112,20 +137,23 @@ class FileTable:
 
     def ensure(self, schema: T.StructType) -> None:
         """Declare an empty table with ``schema`` unless the table exists."""
+        self._materialize()
         if not self.fs.exists(self._schema_file):
             self._write_schema(schema)
 
     # ------------------------------------------------------------ read, write
     def read(self) -> DataFrame:
         schema = self.schema()
+        if self._seed is not None and not self._written():
+            return self._seed.select(*schema.names)
         df = (self.spark.read.schema(schema).option("basePath", self.path)
               .parquet(self.path))
         return df.select(*schema.names)
 
     def create(self, df: DataFrame) -> None:
         """Write a new table; fails if the folder already exists."""
-        (df.write.mode("errorifexists").partitionBy(self.slice_col, self.batch_col)
-         .parquet(self.path))
+        (rebalanced(df, self.slice_col, self.batch_col).write.mode("errorifexists")
+         .partitionBy(self.slice_col, self.batch_col).parquet(self.path))
         self._write_schema(df.schema)
 
     def _aligned(self, df: DataFrame) -> DataFrame:
@@ -138,8 +166,9 @@ class FileTable:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
     def append(self, df: DataFrame) -> None:
+        self._materialize()
         self.ensure(df.schema)
-        (self._aligned(df).write.mode("append")
+        (rebalanced(self._aligned(df), self.slice_col, self.batch_col).write.mode("append")
          .partitionBy(self.slice_col, self.batch_col).parquet(self.path))
 
     # ------------------------------------------------------------ replacement
@@ -152,12 +181,13 @@ class FileTable:
         """
         if slice_value is None:
             raise ValueError("a NULL slice cannot be replaced")
+        self._materialize()
         self.recover()
         stage = f"{self._staging_root}/{_token()}"
         scope = {"slice": slice_value, "batches": None if batches is None else list(batches)}
         self.fs.write_text(f"{stage}/scope.json", json.dumps(scope))
         data_cols = [c for c in self.schema().names if c != self.slice_col]
-        (self._aligned(new_rows).select(*data_cols)
+        (rebalanced(self._aligned(new_rows).select(*data_cols), self.batch_col)
          .write.mode("errorifexists").partitionBy(self.batch_col).parquet(f"{stage}/data"))
         self._promote(stage, scope)
         self.fs.write_text(f"{stage}/_PROMOTED", "")
@@ -165,8 +195,9 @@ class FileTable:
 
     def _promote(self, stage: str, scope: dict) -> None:
         staged_schema = T.StructType([f for f in self.schema() if f.name != self.slice_col])
-        staged = (self.spark.read.schema(staged_schema).option("basePath", f"{stage}/data")
-                  .parquet(f"{stage}/data"))
+        staged = rebalanced(self.spark.read.schema(staged_schema)
+                            .option("basePath", f"{stage}/data").parquet(f"{stage}/data"),
+                            self.batch_col)
         slice_value = scope["slice"]
         target = self.slice_path(slice_value)
         if scope["batches"] is None:
@@ -206,15 +237,19 @@ class Warehouse:
     """Target tables addressed as ``[database.]schema.table`` under one root."""
 
     def __init__(self, spark: SparkSession, root: str, slice_col: str = "data_src_nm",
-                 batch_col: str = "batch_id"):
+                 batch_col: str = "batch_id", seeds: dict[str, DataFrame] | None = None):
+        """``seeds`` gives the current contents of tables kept elsewhere; each
+        is copied in when the table is first written."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.slice_col = slice_col
         self.batch_col = batch_col
+        self.seeds = dict(seeds or {})
 
     def table(self, name: str) -> FileTable:
         parts = name.split(".")
-        if len(parts) not in (2, 3) or not all(parts):
+        if len(parts) not in (2, 3) or not all(parts) or any(
+                "/" in p or p in (".", "..") for p in parts):
             raise ValueError(f"target name {name!r} is not [database.]schema.table")
         return FileTable(self.spark, "/".join([self.root, *parts]), self.slice_col,
-                         self.batch_col)
+                         self.batch_col, seed=self.seeds.get(name))

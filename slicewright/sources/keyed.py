@@ -80,10 +80,11 @@ class KeyedTable:
             cond = c if cond is None else cond & c
         kept = current.join(keys, cond, "left_anti")
         merged = kept.unionByName(update)
-        merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{stage}/merged")
+        merged.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET) \
+            .parquet(f"{stage}/merged")
         staged = (self.spark.read.schema(merged.schema).option("basePath", f"{stage}/merged")
                   .parquet(f"{stage}/merged"))
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (staged.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
         self.fs.delete_own(stage)
 
