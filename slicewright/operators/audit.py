@@ -208,3 +208,30 @@ def orphan_ledger_rows(ledger: DataFrame, file_log: DataFrame) -> DataFrame:
     f = file_log.select(F.col("file_id").alias("_f_file_id"))
     return (ledger.join(f, ledger["file_id"] == f["_f_file_id"], "left_anti")
             .select("log_id", "batch_id", "file_id", "data_source"))
+
+
+LOAD_FIELDS = ["load_status", "load_location", "load_date", "load_record_count", "load_message"]
+
+
+def ledger_changes(before: DataFrame, after: DataFrame, batch: str,
+                   source_system: str) -> DataFrame:
+    """Ledger rows whose load fields a run changed, with old and new values.
+
+    Only rows of the run's batch and source system can change, so both sides
+    are filtered to that partition before they are joined on ``log_id``.
+    """
+    def scope(df: DataFrame) -> DataFrame:
+        return df.where((F.col("batch_id") == F.lit(batch))
+                        & (F.col("data_source") == F.lit(source_system)))
+
+    old = scope(before).select("log_id", *[F.col(c).alias(f"old_{c}") for c in LOAD_FIELDS])
+    new = scope(after).select("log_id", "batch_id", "file_id", "data_source",
+                              *[F.col(c).alias(f"new_{c}") for c in LOAD_FIELDS])
+    joined = new.join(old, "log_id", "inner")
+    changed = None
+    for c in LOAD_FIELDS:
+        diff = ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+        changed = diff if changed is None else changed | diff
+    return joined.where(changed).select(
+        "log_id", "batch_id", "file_id", "data_source",
+        *[x for c in LOAD_FIELDS for x in (f"old_{c}", f"new_{c}")])

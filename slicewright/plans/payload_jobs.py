@@ -40,6 +40,18 @@ SELECT * FROM wh_claim_lines
 WHERE NOT coalesce(data_src_nm = 'east' AND (del_flg = '1' OR batch_id = '2026012801'), false)
 UNION ALL SELECT * FROM pub_claim_lines WHERE data_src_nm = 'east' AND batch_id = '2026012801'"""
 
+PUBLISH_BATCH_MEMBERS_SQL = """
+SELECT * FROM wh_member_profiles
+WHERE NOT coalesce(data_src_nm = 'east' AND batch_id = '2026012801', false)
+UNION ALL
+SELECT * FROM pub_member_profiles WHERE data_src_nm = 'east' AND batch_id = '2026012801'"""
+
+PUBLISH_PURGE_MEMBERS_SQL = """
+SELECT * FROM wh_member_profiles
+WHERE NOT coalesce(data_src_nm = 'east' AND (del_flg = '1' OR batch_id = '2026012801'), false)
+UNION ALL
+SELECT * FROM pub_member_profiles WHERE data_src_nm = 'east' AND batch_id = '2026012801'"""
+
 PUBLISH_FULL_MEMBERS_SQL = """
 SELECT * FROM wh_member_profiles WHERE data_src_nm IS DISTINCT FROM 'east'
 UNION ALL SELECT * FROM pub_member_profiles WHERE data_src_nm = 'east'"""
@@ -201,6 +213,19 @@ def publish_full_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "publish_full_members")
 
 
+def publish_batch_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the current batch's rows of slice ``east`` of the member profiles."""
+    return _publish_job(spark, tables_dir, "pub_member_profiles", "wh_member_profiles", BATCH,
+                        "publish_batch_members")
+
+
+def publish_purge_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the current batch of slice ``east`` of the member profiles and
+    purge the slice's soft-deleted members."""
+    return _publish_job(spark, tables_dir, "pub_member_profiles", "wh_member_profiles", PURGE,
+                        "publish_purge_members")
+
+
 def sink_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the current batch's published claim lines to the warehouse table."""
     t = TableFolder(spark, tables_dir)

@@ -276,3 +276,12 @@ def run_all_systems_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                        base_database=DEFAULT_RUN.base_database, run_date=DEFAULT_RUN.run_date)
         run_batch(_next_run_root(run, system), spec)
     return run.ledger.read()
+
+
+def ledger_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What publishing the default batch changes in the ledger: each changed
+    row with its old and new load fields."""
+    run = prepare_run(spark, tables_dir, DEFAULT_RUN, "ledger_changes")
+    before = run.control.ledger()
+    after = run_batch(_next_run_root(run, "r"), DEFAULT_RUN)
+    return audit.ledger_changes(before, after, DEFAULT_RUN.batch, DEFAULT_RUN.source_system)

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from slicewright.operators import audit
 from slicewright.plans import runs
 from slicewright.plans.spec import DEFAULT_RUN, RunSpec
 from slicewright.sources.schemas import DECLARED
@@ -149,3 +150,18 @@ def test_restart_after_stop_equals_one_run(spark, sf001):
     assert ledger_restart == ledger_whole
     names = _targets(whole_run)
     assert _snapshot(stopped, names) == _snapshot(whole, names)
+
+
+def test_ledger_changes_lists_exactly_the_changed_rows(spark, small_folder):
+    run = runs.prepare_run(spark, small_folder, SPEC, "changes")
+    before = run.control.ledger()
+    before_rows = {r.log_id: r for r in before.collect()}
+    after = runs.run_batch(runs._next_run_root(run, "r"), SPEC)
+    changes = {r.log_id: r for r in
+               audit.ledger_changes(before, after, SPEC.batch, SPEC.source_system).collect()}
+    fields = audit.LOAD_FIELDS
+    want = {r.log_id for r in after.collect()
+            if any(getattr(r, f) != getattr(before_rows[r.log_id], f) for f in fields)}
+    assert set(changes) == want == {101, 102, 103, 105}
+    assert changes[101].old_load_status is None
+    assert changes[101].new_load_status == "SUCCESS"
