@@ -12,8 +12,10 @@ distributed DataFrame jobs.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -119,8 +121,32 @@ def log_loss(scored: DataFrame, eps: float = 1e-15) -> float:
     return scored.agg(F.sum(w * loss) / F.sum(w)).first()[0]
 
 
+@dataclass
+class FailureModel:
+    """Feature encoders plus the fitted logistic-regression weights.
+
+    Scoring applies the weights with built-in array expressions, so tasks
+    never carry the fitted estimator (or anything it references).
+    """
+
+    encoder: PipelineModel
+    coefficients: list[float]
+    intercept: float
+
+    @classmethod
+    def of(cls, encoder: PipelineModel, fitted: LogisticRegressionModel) -> "FailureModel":
+        return cls(encoder, [float(c) for c in fitted.coefficients.toArray()],
+                   float(fitted.intercept))
+
+    def probability(self, features: F.Column) -> F.Column:
+        weights = F.array(*[F.lit(c) for c in self.coefficients])
+        products = F.zip_with(vector_to_array(features), weights, lambda x, w: x * w)
+        margin = F.aggregate(products, F.lit(self.intercept), lambda acc, v: acc + v)
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
 def fit_with_validation(labelled: DataFrame, is_validation: F.Column,
-                        grid: tuple[float, ...] = (0.01, 0.1, 1.0, 100.0)) -> PipelineModel:
+                        grid: tuple[float, ...] = (0.01, 0.1, 1.0, 100.0)) -> FailureModel:
     """Choose the regularisation with the lowest log loss on the validation
     rows, then refit on all labelled rows.
 
@@ -139,18 +165,18 @@ def fit_with_validation(labelled: DataFrame, is_validation: F.Column,
         train, valid = encoded.where(~F.col("_valid")), encoded.where(F.col("_valid"))
 
         def validation_loss(reg: float) -> float:
-            scored = _regression(reg).fit(train).transform(valid)
-            return log_loss(scored.withColumn("p_fail", vector_to_array("probability")[1]))
+            candidate = FailureModel.of(encoder, _regression(reg).fit(train))
+            return log_loss(valid.withColumn("p_fail", candidate.probability(F.col("features"))))
 
         best = min(grid, key=validation_loss)
-        model = PipelineModel(stages=[encoder, _regression(best).fit(encoded)])
+        model = FailureModel.of(encoder, _regression(best).fit(encoded))
         encoded.unpersist()
         return model
     finally:
         weighted.unpersist()
 
 
-def score(model: PipelineModel, features: DataFrame) -> DataFrame:
+def score(model: FailureModel, features: DataFrame) -> DataFrame:
     """``p_fail`` for each feature row."""
-    scored = model.transform(features)
-    return scored.withColumn("p_fail", vector_to_array("probability")[1])
+    encoded = model.encoder.transform(features)
+    return encoded.withColumn("p_fail", model.probability(F.col("features")))
