@@ -25,7 +25,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewright.functions.flags import BATCH, FULL, MODES, PURGE
@@ -146,19 +146,10 @@ def publish_impact(source: DataFrame, target: DataFrame, slice_value: str, batch
                                        "rows_after"]])
 
 
-def _rows_observed(observation: Observation, rows: DataFrame) -> int:
-    """Rows counted by an observation during a write; when adaptive execution
-    pruned an empty input before the counter ran, count the rows directly."""
-    try:
-        return int(observation.get["rows"])
-    except Exception:
-        return rows.count()
-
-
 def publish_to_table(table: FileTable, slice_rows: DataFrame, mode: str, slice_value: str,
-                     batch: str | None) -> int:
+                     batch: str | None, count_rows: bool = True) -> int | None:
     """Publish the projected slice rows to ``table`` in ``mode``; returns the
-    number of rows inserted.
+    number of rows inserted (an exact count, or None with ``count_rows`` off).
 
     The previous contents survive any failure: rows are staged before the
     scope is replaced, and a later write promotes a complete staging first.
@@ -170,9 +161,7 @@ def publish_to_table(table: FileTable, slice_rows: DataFrame, mode: str, slice_v
     if mode != FULL and batch is None:
         raise ValueError(f"{mode} mode needs a batch")
     sc, bc = table.slice_col, table.batch_col
-    written = Observation(f"rows_written_{uuid.uuid4().hex[:8]}")
-    incoming = incoming_rows(slice_rows, mode, batch, bc).observe(
-        written, F.count(F.lit(1)).alias("rows"))
+    incoming = incoming_rows(slice_rows, mode, batch, bc)
     table.ensure(slice_rows.schema)
     if mode == FULL:
         table.replace(incoming, slice_value, None)
@@ -190,7 +179,7 @@ def publish_to_table(table: FileTable, slice_rows: DataFrame, mode: str, slice_v
         kept = delete_where(current.where(in_scope),
                             delete_predicate(PURGE, slice_value, batch, sc, bc))
         table.replace(kept.unionByName(incoming), slice_value, scope)
-    return _rows_observed(written, incoming_rows(slice_rows, mode, batch, bc))
+    return incoming.count() if count_rows else None
 
 
 def append_to_table(table: FileTable, rows: DataFrame) -> None:
@@ -207,7 +196,13 @@ class PublishReport:
 def publish_slice(spark: SparkSession, source: DataFrame, table: FileTable, select_list: str,
                   mode: str, slice_value: str, batch: str | None) -> PublishReport:
     """Project a slice of ``source`` with a rule's select list, check its
-    scope columns, count the slice and publish it to ``table``."""
+    scope columns, count it and publish it to ``table``.
+
+    Both counts come from one narrow aggregate over the projection (only the
+    batch column is read): the slice's rows in every batch, and the rows this
+    mode inserts.  Counting with an aggregate rather than write-time metrics
+    keeps the numbers exact when tasks are re-run.
+    """
     if slice_value is None:
         raise ValueError("the slice value is NULL")
     projected = project_columns(spark, source, select_list, slice_value, table.slice_col)
@@ -216,9 +211,11 @@ def publish_slice(spark: SparkSession, source: DataFrame, table: FileTable, sele
         missing = [n for n, ok in ((table.slice_col, check.has_slice),
                                    (table.batch_col, check.has_batch)) if not ok]
         raise ValueError(f"select list drops scope column(s) {', '.join(missing)}")
-    publish_count = filter_slice(source, slice_value, table.slice_col).count()
-    rows = publish_to_table(table, projected, mode, slice_value, batch)
-    return PublishReport(publish_count, rows)
+    inserted = (F.count(F.lit(1)) if mode == FULL
+                else F.count_if(F.coalesce(F.col(table.batch_col) == F.lit(batch), F.lit(False))))
+    counts = projected.agg(F.count(F.lit(1)).alias("n"), inserted.alias("inserted")).first()
+    publish_to_table(table, projected, mode, slice_value, batch, count_rows=False)
+    return PublishReport(int(counts["n"]), int(counts["inserted"]))
 
 
 def _batch_in_range(batch_col: str, first: str, last: str) -> Column:
@@ -237,14 +234,13 @@ def backfill_batches(table: FileTable, slice_rows: DataFrame, slice_value: str,
     """
     sc, bc = table.slice_col, table.batch_col
     in_range = _batch_in_range(bc, first, last)
-    written = Observation(f"rows_written_{uuid.uuid4().hex[:8]}")
-    incoming = slice_rows.where(in_range).observe(written, F.count(F.lit(1)).alias("rows"))
+    incoming = slice_rows.where(in_range)
     table.ensure(slice_rows.schema)
     old = [r[0] for r in filter_slice(table.read(), slice_value, sc).where(in_range)
            .select(bc).distinct().collect()]
-    new = [r[0] for r in slice_rows.where(in_range).select(bc).distinct().collect()]
+    new = [r[0] for r in incoming.select(bc).distinct().collect()]
     table.replace(incoming, slice_value, sorted(set(old) | set(new)))
-    return _rows_observed(written, slice_rows.where(in_range))
+    return incoming.count()
 
 
 def replay_purge_batches(table: FileTable, slice_rows: DataFrame, slice_value: str,

@@ -115,7 +115,7 @@ def test_current_view_matches_brute_force(spark):
 
 def test_failure_model_beats_the_quality_bar(spark, sf001):
     t = TableFolder(spark, sf001)
-    # A publish first: it observes row counts, which the model must survive.
+    # A publish first, as in a batch run sharing the session with the model.
     payload_jobs.publish_batch_members_job(spark, sf001).count()
     p = model_jobs.load_failure_model_job(spark, sf001)
     labelled = t.outcome_log().withColumn(
