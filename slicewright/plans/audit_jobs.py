@@ -22,7 +22,7 @@ from slicewright.sources.folder import TableFolder
 log = logging.getLogger(__name__)
 
 # --------------------------------------------------------------------------
-# Reference SQL (run parameters: batch '2026012801', system 'crm', 2026-01-29)
+# Results stated in SQL (run parameters: batch '2026012801', system 'crm', 2026-01-29)
 # --------------------------------------------------------------------------
 _OK = "coalesce(upper(trim(status)) = 'SUCCESS', false)"
 

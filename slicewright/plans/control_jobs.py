@@ -20,7 +20,7 @@ from slicewright.sources.folder import SourceCatalog, TableFolder
 from slicewright.sources.schemas import CONTROL_KEYS
 
 # --------------------------------------------------------------------------
-# Reference SQL (run parameters: system 'crm', batch '2026012801', 'DWH_DEV')
+# Results stated in SQL (run parameters: system 'crm', batch '2026012801', 'DWH_DEV')
 # --------------------------------------------------------------------------
 _PENDING = ("l.published_status = 'SUCCESS' AND trim(l.curated_status) = 'SUCCESS' "
             "AND (l.load_status IS NULL OR trim(l.load_status) <> 'SUCCESS')")

@@ -27,7 +27,7 @@ RULE_COLUMNS = ["source_schema", "source_table", "target_schema", "target_table"
                 "frequency", "overwrite_flag", "deepcopy_flag", "source_columns", "del_flg"]
 
 # --------------------------------------------------------------------------
-# Reference SQL (system 'crm', batch '2026012801', slice 'east')
+# Results stated in SQL (system 'crm', batch '2026012801', slice 'east')
 # --------------------------------------------------------------------------
 SCAN_PUBLISHED_SQL = "SELECT * FROM pub_claim_lines"
 

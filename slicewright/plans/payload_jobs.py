@@ -24,7 +24,7 @@ PROJECTION = ("claim_line_id, member_id AS member, concat(claim_id, ',', provide
               "AS claim_provider, data_src_nm, batch_id, del_flg")
 
 # --------------------------------------------------------------------------
-# Reference SQL (slice 'east', batch '2026012801', range '2026012001'..)
+# Results stated in SQL (slice 'east', batch '2026012801', range '2026012001'..)
 # --------------------------------------------------------------------------
 PUBLISH_FULL_CLAIMS_SQL = """
 SELECT * FROM wh_claim_lines WHERE data_src_nm IS DISTINCT FROM 'east'

@@ -36,7 +36,7 @@ PROGRESS_SCHEMA = T.StructType([
     T.StructField("batch_id", T.StringType()), T.StructField("loaded", T.LongType()),
     T.StructField("failed", T.LongType()), T.StructField("pending", T.LongType())])
 
-# Reference SQL: the final tables once the whole input has been read.
+# Result stated in SQL: the final tables once the whole input has been read.
 STREAM_OUTCOME_VERDICTS_SQL = """
 WITH o AS (SELECT *, coalesce(upper(trim(status)) = 'SUCCESS', false) AS ok FROM outcome_log)
 SELECT file_id,
