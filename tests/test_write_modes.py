@@ -166,3 +166,27 @@ def test_partition_folder_names_match_spark(spark, tmp_path):
     df.write.partitionBy("s").parquet(str(tmp_path / "t"))
     written = {n for n in os.listdir(tmp_path / "t") if n.startswith("s=")}
     assert written == {f"s={escape_partition_value(v)}" for v in values}
+
+
+def test_replay_resumes_after_the_last_finished_batch(spark, tmp_path):
+    rows = [(1, "src", "1", "east", "B1"), (2, "src", "0", "east", "B1"),
+            (3, "src", "1", "east", "B2"), (4, "src", "0", "east", "B3"),
+            (5, "src", None, "east", "B3")]
+    source = spark.createDataFrame(rows, SCHEMA)
+    target = spark.createDataFrame(TARGET, SCHEMA)
+
+    def replay(name, batches_per_call):
+        table = FileTable(spark, str(tmp_path / name / "target"))
+        table.create(target)
+        progress = str(tmp_path / name / "progress")
+        done = [publish.replay_purge_batches(table, source, "east", batches, progress)
+                for batches in batches_per_call]
+        return table, done
+
+    whole, _ = replay("whole", [["B1", "B2", "B3"]])
+    resumed, done = replay("resumed", [["B1", "B2"], ["B1", "B2", "B3"]])
+    assert done == [["B1", "B2"], ["B3"]]
+    assert sorted(map(tuple, resumed.read().collect()), key=repr) == \
+        sorted(map(tuple, whole.read().collect()), key=repr)
+    # Only the last batch's tombstones remain in the slice; earlier ones were purged.
+    assert {r.id for r in whole.read().where("data_src_nm = 'east'").collect()} == {2, 4, 5, 7}
