@@ -80,10 +80,17 @@ def verdict_rows(updates: DataFrame) -> DataFrame:
         "items", "failed_items")
 
 
-def run_outcome_verdict_stream(spark: SparkSession, outcomes: DataFrame, root: str) -> DataFrame:
+def run_outcome_verdict_stream(spark: SparkSession, outcomes: DataFrame, root: str,
+                               buckets: int = 64) -> DataFrame:
     """Maintain ``<root>/verdicts`` (keyed by file id) from an outcome stream
-    until all available records are processed; returns the verdict table."""
-    table = KeyedTable(spark, f"{root}/verdicts", ["file_id"], schema=VERDICT_SCHEMA)
+    until all available records are processed; returns the verdict table.
+
+    A micro-batch rewrites only the hash buckets its files fall in; choose
+    ``buckets`` so that one bucket stays a modest file size for the expected
+    number of files.
+    """
+    table = KeyedTable(spark, f"{root}/verdicts", ["file_id"], buckets=buckets,
+                       schema=VERDICT_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(verdict_rows(batch))
@@ -124,11 +131,17 @@ def progress_of(states: DataFrame) -> DataFrame:
                  F.count_if(~loaded & ~failed).alias("pending")))
 
 
-def run_batch_progress_stream(spark: SparkSession, ledger: DataFrame, root: str) -> DataFrame:
+def run_batch_progress_stream(spark: SparkSession, ledger: DataFrame, root: str,
+                              buckets: int = 64) -> DataFrame:
     """Maintain the current ledger states and ``<root>/progress`` (keyed by
-    batch) from a stream of ledger change records; returns the progress."""
+    batch) from a stream of ledger change records; returns the progress.
+
+    Current states are bucketed by batch, so a micro-batch, whose records
+    belong to a few recent batches, rewrites and re-counts only those batches'
+    buckets.
+    """
     states = KeyedTable(spark, f"{root}/states", ["batch_id", "file_id", "data_source"],
-                        bucket_by=["batch_id"], schema=STATE_SCHEMA)
+                        bucket_by=["batch_id"], buckets=buckets, schema=STATE_SCHEMA)
     progress = KeyedTable(spark, f"{root}/progress", ["batch_id"], schema=PROGRESS_SCHEMA)
 
     fs = FileSystem(spark)
