@@ -27,6 +27,8 @@ from __future__ import annotations
 
 import concurrent.futures as _futures
 import datetime as _dt
+import json
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +42,12 @@ from slicewright.operators.publish import publish_slice
 from slicewright.plans.spec import DEFAULT_RUN, RunSpec
 from slicewright.session import new_run_folder
 from slicewright.sources.filetable import FileTable, Warehouse
+from slicewright.sources.fs import FileSystem
 from slicewright.sources.folder import SourceCatalog, TableFolder
 from slicewright.sources.schemas import INGEST_LEDGER, OUTCOMES
 
+log = logging.getLogger(__name__)
+
 REASON_MESSAGES = {
     "null_file_name": "file name is NULL",
     "null_location": "published location is NULL",
@@ -193,15 +198,27 @@ def publish_batch(run: BatchRun, spec: RunSpec, parallelism: int = 4) -> DataFra
     return run.spark.read.schema(OUTCOMES).parquet(path)
 
 
-def record_verdicts(run: BatchRun, spec: RunSpec, outcomes: DataFrame) -> None:
+def record_verdicts(run: BatchRun, spec: RunSpec, outcomes: DataFrame) -> int:
     """Rewrite the ledger partition of the run's (batch, source system) with
-    the file verdicts recorded.  Errors propagate."""
+    the file verdicts recorded.  Errors propagate.
+
+    Returns the number of verdicts that match no ledger row of that partition
+    (they would otherwise be lost silently); the number is also logged and
+    written to ``report.json`` in the run folder.
+    """
     verdicts = audit.file_verdict(outcomes)
     current = (run.ledger.read().where((F.col("batch_id") == F.lit(spec.batch))
                                        & (F.col("data_source") == F.lit(spec.source_system))))
+    unmatched = audit.unmatched_verdicts(verdicts, current, spec.batch,
+                                         spec.source_system).count()
     updated = audit.ledger_update(current, verdicts, spec.batch, spec.source_system,
                                   spec.run_date, message_from_outcome=False)
     run.ledger.replace(updated, spec.batch, [spec.source_system])
+    FileSystem(run.spark).write_text(f"{run.run_root}/report.json",
+                                     json.dumps({"unmatched_verdicts": unmatched}))
+    log.info("batch %s of %s: %d verdicts matched no ledger row", spec.batch,
+             spec.source_system, unmatched)
+    return unmatched
 
 
 def run_batch(run: BatchRun, spec: RunSpec, parallelism: int = 4) -> DataFrame:

@@ -217,6 +217,22 @@ class FileTable:
                 (self.spark.createDataFrame([], leaf_schema).write.mode("overwrite")
                  .option("partitionOverwriteMode", "static").parquet(leaf))
 
+    def stagings(self) -> list[dict]:
+        """Every staging left in the table: its token, scope, whether it is
+        complete and whether it was promoted.  A complete, unpromoted staging
+        is an interrupted replacement that the next write will finish."""
+        found = []
+        for token in self.fs.list_dirs(self._staging_root):
+            stage = f"{self._staging_root}/{token}"
+            has_scope = self.fs.exists(f"{stage}/scope.json")
+            found.append({
+                "token": token,
+                "scope": json.loads(self.fs.read_text(f"{stage}/scope.json")) if has_scope else None,
+                "complete": has_scope and self.fs.exists(f"{stage}/data/_SUCCESS"),
+                "promoted": self.fs.exists(f"{stage}/_PROMOTED"),
+            })
+        return found
+
     def recover(self) -> list[str]:
         """Finish every complete staging that was never promoted, oldest first."""
         finished = []

@@ -99,6 +99,8 @@ def test_failures_stay_with_their_items(spark, small_folder):
 def test_ledger_records_verdicts_and_keeps_other_rows(spark, small_folder):
     run = runs._next_run_root(runs.prepare_run(spark, small_folder, SPEC, "t"), "r")
     ledger = {r.log_id: r for r in runs.run_batch(run, SPEC).collect()}
+    report = spark.read.json(f"{run.run_root}/report.json").first()
+    assert report.unmatched_verdicts == 0
     assert len(ledger) == 6
     assert (ledger[101].load_status, ledger[101].load_location, ledger[101].load_record_count,
             ledger[101].load_message, ledger[101].load_date) == (

@@ -144,7 +144,11 @@ def test_staging_recovers_a_failed_promotion(spark, tmp_path, frames, monkeypatc
     # The old slice is still there; the complete staging is promoted on restart.
     assert ids(table.read()) == {(r[0], r[1]) for r in TARGET}
     restarted = FileTable(spark, path)
+    [pending] = restarted.stagings()
+    assert pending["complete"] and not pending["promoted"]
+    assert pending["scope"] == {"slice": "east", "batches": None}
     assert len(restarted.recover()) == 1
+    assert restarted.stagings()[0]["promoted"]
     assert ids(restarted.read()) == EXPECTED[FULL]
     assert restarted.recover() == []
 
