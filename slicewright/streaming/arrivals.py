@@ -23,6 +23,20 @@ ARRIVAL_SCHEMA = T.StructType([
     T.StructField("source_system", T.StringType()), T.StructField("arrivals", T.LongType())])
 
 
+# Result stated in SQL once the whole file log has been read in one pass: the
+# hourly windows that the final watermark (latest arrival minus two hours) has
+# closed.
+STREAM_ARRIVAL_WINDOWS_SQL = """
+WITH wm AS (SELECT max(received_at) - INTERVAL 2 HOUR AS watermark FROM file_log),
+counts AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, received_at) AS window_start, source_system,
+         count(*) AS arrivals
+  FROM file_log WHERE received_at IS NOT NULL GROUP BY ALL)
+SELECT c.window_start, c.window_start + INTERVAL 1 HOUR AS window_end, c.source_system,
+       c.arrivals
+FROM counts c, wm WHERE c.window_start + INTERVAL 1 HOUR <= wm.watermark"""
+
+
 def arrival_windows(files: DataFrame, window: str = "1 hour", delay: str = "2 hours") -> DataFrame:
     """Streaming arrival counts per (hourly window, source system)."""
     events = (files.select(ntz_to_instant("received_at").alias("_t"), "source_system")
