@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from slicewright.functions.flags import BATCH, FULL, PURGE
 from slicewright.operators import publish
+from slicewright.plans.control_jobs import select_list_scope_checks
 from slicewright.sources.filetable import FileTable, escape_partition_value
+from slicewright.sources.folder import SourceCatalog
 
 SCHEMA = "id long, origin string, del_flg string, data_src_nm string, batch_id string"
 
@@ -194,3 +196,23 @@ def test_replay_resumes_after_the_last_finished_batch(spark, tmp_path):
         sorted(map(tuple, whole.read().collect()), key=repr)
     # Only the last batch's tombstones remain in the slice; earlier ones were purged.
     assert {r.id for r in whole.read().where("data_src_nm = 'east'").collect()} == {2, 4, 5, 7}
+
+
+def test_select_list_scope_checks(spark, frames):
+    source, _ = frames
+    rules = spark.createDataFrame(
+        [(1, "lake", "src", "*", "N", "Y", "A"),
+         (2, "lake", "src", "id, data_src_nm, batch_id AS batch_id", "N", "N", "A"),
+         (3, "lake", "src", "id, DATA_SRC_NM, Batch_Id", "N", "N", "A"),
+         (4, "lake", "src", "id, data_src_nm", "Y", "N", "A"),      # FULL needs no batch
+         (5, "lake", "src", "id, data_src_nm", "N", "N", "A"),      # BATCH does
+         (6, "lake", "src", "id, no_such_column", "N", "N", "A"),   # does not analyse
+         (7, "lake", "src", "*", "N", "N", "I"),                    # inactive: not checked
+         (8, "lake", "absent", "*", "N", "N", "A")],                # unknown table: skipped
+        "rule_id long, source_schema string, source_table string, source_columns string, "
+        "truncate_load_flag string, del_flg string, data_load_flag string")
+    got = {r.rule_id: (r.has_slice, r.has_batch, r.ok) for r in
+           select_list_scope_checks(spark, rules, SourceCatalog(spark, {"lake.src": source}))
+           .collect()}
+    assert got == {1: (True, True, True), 2: (True, True, True), 3: (True, True, True),
+                   4: (True, False, True), 5: (True, False, False), 6: (False, False, False)}
