@@ -167,3 +167,13 @@ def test_ledger_changes_lists_exactly_the_changed_rows(spark, small_folder):
     assert set(changes) == want == {101, 102, 103, 105}
     assert changes[101].old_load_status is None
     assert changes[101].new_load_status == "SUCCESS"
+
+
+def test_run_all_systems_keeps_every_ledger_row(spark, sf0001):
+    before = {r.log_id: r for r in runs.TableFolder(spark, sf0001).ledger().collect()}
+    after = {r.log_id: r for r in runs.run_all_systems_job(spark, sf0001).collect()}
+    assert set(after) == set(before)
+    changed = [after[i] for i in after if after[i] != before[i]]
+    assert changed
+    assert all(r.batch_id == DEFAULT_RUN.batch and r.load_date == DEFAULT_RUN.run_date
+               for r in changed)
