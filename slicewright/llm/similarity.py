@@ -31,8 +31,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 COUNTER_BITS = 20
 COUNTER_PARTS = 64
-SKETCH = 128
-PAIRS_PER_ROW = 10  # so many pairs for each row of the index are compared at once
+SKETCH = 8  # numbers of 64 bits
+PAIRS_PER_ROW = 20  # so many pairs for each row of the index are compared at once
 
 
 def frequency_levels(documents: DataFrame, words: int) -> np.ndarray:
@@ -97,10 +97,21 @@ def index_keys(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.nda
     return np.concatenate(keys)
 
 
-def sketch(shingles: np.ndarray) -> bytes:
-    """Shingles per hash value modulo ``SKETCH``; full counters stand for any number."""
-    counts = np.bincount((shingles & np.uint64(SKETCH - 1)).astype(np.int64), minlength=SKETCH)
-    return (np.full(SKETCH, 255) if counts.max() >= 255 else counts).astype(np.uint8).tobytes()
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """``64 * SKETCH`` bits: whether an odd number of shingles falls on each."""
+    counts = np.bincount((shingles & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def may_be_similar(percent: int) -> F.Column:
+    """Whether the sizes and sketches of ``a`` and ``b`` allow the similarity.
+
+    Each bit in which two sketches differ takes a shingle that only one set has.
+    """
+    a, b = F.col("a"), F.col("b")
+    differ = sum((F.bit_count(a.sketch[i].bitwiseXOR(b.sketch[i])) for i in range(SKETCH)), F.lit(0))
+    return ((100 * F.least(a.n, b.n) >= percent * F.greatest(a.n, b.n))
+            & ((100 + percent) * differ <= (100 - percent) * (a.n + b.n)))
 
 
 def node_of(shingles: np.ndarray) -> int:
@@ -134,12 +145,12 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
             ends = np.cumsum([0, *map(len, keys)])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([node_of(x) for x in sets], pa.int64()), pa.array([len(x) for x in sets], pa.int64()),
-                 pa.array([sketch(x) for x in sets], pa.binary()),
+                 pa.array([sketch(x) for x in sets], pa.list_(pa.int64())),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)))],
                 names=["doc_id", "node", "n_shingles", "sketch", "keys"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    signed = written(documents.mapInArrow(sign, f"doc_id {kind}, node long, n_shingles long, sketch binary, keys array<long>"), "shingles")
+    signed = written(documents.mapInArrow(sign, f"doc_id {kind}, node long, n_shingles long, sketch array<long>, keys array<long>"), "shingles")
     member = (node_components(documents, signed, words, percent).withColumnRenamed("node", "linked"))
     rows = signed.select("doc_id", "node", "n_shingles").join(member, F.col("node") == F.col("linked"), "left")
     rows = rows.withColumn("group", F.coalesce("component", "node")).select("doc_id", "n_shingles", "group")
@@ -160,58 +171,67 @@ def node_components(documents: DataFrame, signed: DataFrame, words: int, percent
              .where("node != hub and node != previous").select("key", "hub", "node"))
     index = written(index, "index")
 
-    links = similar(documents, nodes, index.select(F.col("hub").alias("a"), F.col("node").alias("b")), words, percent)
-    index = index.select("key", "node")
+    links = similar(documents, nodes, hub_pairs(index, nodes, percent), words, percent)
+    index, before = index.select("key", "node"), float("inf")
     while True:
         known = components(links)
-        index = written(_open(index, known), "index")
-        pairs = index.groupBy("key", "component").count().groupBy("key").agg(
+        index = written(in_several(index, known), "index")
+        sizes = index.groupBy("key", "component").count().groupBy("key").agg(
             F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("linked"))
-        rows, pairs = pairs.agg(F.sum("all"), F.sum((F.col("all") * F.col("all") - F.col("linked")) / 2)).first()
+        rows, pairs = sizes.agg(F.sum("all"), F.sum((F.col("all") * F.col("all") - F.col("linked")) / 2)).first()
         if not rows:
             return known
-        last = pairs <= PAIRS_PER_ROW * rows
+        last = pairs <= PAIRS_PER_ROW * rows or pairs > before / 2
         if last:
-            a, b = (index.select("key", F.col("node").alias(x), F.col("component").alias(f"{x}_component")) for x in "ab")
-            pairs = a.join(b, "key").where("a_component < b_component").select("a", "b")
-        else:
-            hubs = index.groupBy("key").agg(F.min(F.struct("node", "component")).alias("hub"))
-            marked = index.join(hubs, "key")
-            pairs = marked.where("component != hub.component").select(F.col("hub.node").alias("a"), F.col("node").alias("b"))
-            index = marked.where("node != hub.node").select("key", "node")
-        links = written(known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
-            similar(documents, nodes, pairs, words, percent)), "links")
+            found = open_pairs(index, nodes, percent)
+        else:  # one more node of each key is compared with all others, and is then done
+            hubs = index.groupBy("key").agg(F.min(F.struct("node", "component")).alias("first"))
+            marked = index.join(hubs, "key").where("node != first.node")
+            found = hub_pairs(marked.where("component != first.component").select(F.col("first.node").alias("hub"), "node"), nodes, percent)
+            index = marked.select("key", "node")
+        before = pairs
+        links = similar(documents, nodes, found, words, percent).union(known.where("node != component"))
         if last:
             return components(links)
 
 
-def _open(index: DataFrame, known: DataFrame) -> DataFrame:
+def in_several(index: DataFrame, known: DataFrame) -> DataFrame:
     """The rows of keys whose nodes are in more than one component, with the component."""
     index = index.select("key", "node").join(known, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     several = index.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return index.join(several.select("key"), "key")
 
 
-def similar(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Of the pairs of nodes ``a`` and ``b``, those whose sets are similar enough.
+def hub_pairs(index: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of a hub and a node that may be similar."""
+    pairs = index.select("hub", "node").distinct()
+    for name, column in (("hub", "a"), ("node", "b")):
+        pairs = pairs.join(nodes.select(F.col("node").alias(name), F.struct("node", "n", "sketch").alias(column)), name)
+    return pairs.where(may_be_similar(percent)).select("a.node", "b.node").toDF("a", "b")
+
+
+def open_pairs(index: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a``, ``b`` that share a key, may be similar and are in different components.
 
-    The counters of two sketches bound how many shingles two sets share.  Pairs
-    that pass it are compared by their sets, which come from the texts again.
+    Nodes outside a key's largest component meet all its nodes, so the largest
+    component is never joined with itself.
     """
-    for side in "ab":
-        pairs = pairs.distinct() if side == "a" else pairs
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
-    pairs = pairs.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+    sizes = index.groupBy("key", "component").count()
+    largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    index = index.join(nodes.select("node", "n", "sketch"), "node").join(largest, "key")
+    index = index.select("key", "largest", F.struct("node", "n", "sketch", "component").alias("a"))
+    others = index.where("a.component != largest").select("key", F.col("a").alias("b"))
+    pairs = index.join(others, "key").where(
+        "a.component != b.component and (a.component = largest or a.component < b.component)")
+    return pairs.where(may_be_similar(percent)).select("a.node", "b.node").toDF("a", "b").distinct()
 
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch[f"sketch_{side}"].to_pylist()), np.uint8).reshape(-1, SKETCH) for side in "ab")
-            shared = np.minimum(a, b).sum(axis=1, dtype=np.int64)
-            total = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
-            keep = ((100 + percent) * shared >= percent * total) | (a[:, 0] == 255) | (b[:, 0] == 255)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    pairs = written(pairs.mapInArrow(possible, "a long, b long"), "candidates")
+def similar(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Of the pairs of nodes ``a`` and ``b``, those whose sets are similar enough.
+
+    The sets come from the texts again, of the documents in pairs only.
+    """
+    pairs = written(pairs, "candidates")
     needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes, "node").select("doc_id").distinct()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
