@@ -20,10 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slicewright.llm.components import components
+from slicewright.llm.components import link_by_keys
 from slicewright.llm.tables import read_table, written
 from slicewright.llm.words import BASE, SPACES, hash_words, mix, shingle_sets, windows
 
@@ -32,7 +32,6 @@ PERCENT = 80
 COUNTER_BITS = 20
 COUNTER_PARTS = 64
 SKETCH = 8  # numbers of 64 bits
-PAIRS_PER_ROW = 20  # so many pairs for each row of the index are compared at once
 
 
 def frequency_levels(documents: DataFrame, words: int) -> np.ndarray:
@@ -97,10 +96,16 @@ def index_keys(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.nda
     return np.concatenate(keys)
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
-    """``64 * SKETCH`` bits: whether an odd number of shingles falls on each."""
-    counts = np.bincount((shingles & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH)
-    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """At least as many bits as shingles: whether an odd number of them falls on each."""
+    size = max(64 * SKETCH, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else 64 * SKETCH
+    counts = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64)
+
+
+def folded(bits: np.ndarray, size: int) -> np.ndarray:
+    """The parities on fewer bits; ``size`` counts numbers of 64 bits."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, size), axis=0)
 
 
 def may_be_similar(percent: int) -> F.Column:
@@ -142,15 +147,15 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
         for batch in batches:
             sets = shingle_sets(hash_words(batch["text"], SPACES), words)
             keys = [index_keys(x, levels.value, percent) if len(x) else x for x in sets]
-            ends = np.cumsum([0, *map(len, keys)])
+            ends, bits = np.cumsum([0, *map(len, keys)]), [parities(x) for x in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([node_of(x) for x in sets], pa.int64()), pa.array([len(x) for x in sets], pa.int64()),
-                 pa.array([sketch(x) for x in sets], pa.list_(pa.int64())),
+                 pa.array([x.tobytes() for x in bits], pa.binary()), pa.array([folded(x, SKETCH).view(np.int64) for x in bits], pa.list_(pa.int64())),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)))],
-                names=["doc_id", "node", "n_shingles", "sketch", "keys"])
+                names=["doc_id", "node", "n_shingles", "bits", "sketch", "keys"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    signed = written(documents.mapInArrow(sign, f"doc_id {kind}, node long, n_shingles long, sketch array<long>, keys array<long>"), "shingles")
+    signed = written(documents.mapInArrow(sign, f"doc_id {kind}, node long, n_shingles long, bits binary, sketch array<long>, keys array<long>"), "shingles")
     member = (node_components(documents, signed, words, percent).withColumnRenamed("node", "linked"))
     rows = signed.select("doc_id", "node", "n_shingles").join(member, F.col("node") == F.col("linked"), "left")
     rows = rows.withColumn("group", F.coalesce("component", "node")).select("doc_id", "n_shingles", "group")
@@ -163,74 +168,34 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 def node_components(documents: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:
     """The component of every node that links to another."""
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits"),
+        F.first("sketch").alias("sketch"))
     nodes = written(nodes, "nodes")
-    by_key = Window.partitionBy("key").orderBy("node")
-    index = signed.select(F.explode("keys").alias("key"), "node")
-    index = (index.select("key", "node", F.first("node").over(by_key).alias("hub"), F.lag("node").over(by_key).alias("previous"))
-             .where("node != hub and node != previous").select("key", "hub", "node"))
-    index = written(index, "index")
-
-    links = similar(documents, nodes, hub_pairs(index, nodes, percent), words, percent)
-    index, before = index.select("key", "node"), float("inf")
-    while True:
-        known = components(links)
-        index = written(in_several(index, known), "index")
-        sizes = index.groupBy("key", "component").count().groupBy("key").agg(
-            F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("linked"))
-        rows, pairs = sizes.agg(F.sum("all"), F.sum((F.col("all") * F.col("all") - F.col("linked")) / 2)).first()
-        if not rows:
-            return known
-        last = pairs <= PAIRS_PER_ROW * rows or pairs > before / 2
-        if last:
-            found = open_pairs(index, nodes, percent)
-        else:  # one more node of each key is compared with all others, and is then done
-            hubs = index.groupBy("key").agg(F.min(F.struct("node", "component")).alias("first"))
-            marked = index.join(hubs, "key").where("node != first.node")
-            found = hub_pairs(marked.where("component != first.component").select(F.col("first.node").alias("hub"), "node"), nodes, percent)
-            index = marked.select("key", "node")
-        before = pairs
-        links = similar(documents, nodes, found, words, percent).union(known.where("node != component"))
-        if last:
-            return components(links)
-
-
-def in_several(index: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows of keys whose nodes are in more than one component, with the component."""
-    index = index.select("key", "node").join(known, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    several = index.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return index.join(several.select("key"), "key")
-
-
-def hub_pairs(index: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of a hub and a node that may be similar."""
-    pairs = index.select("hub", "node").distinct()
-    for name, column in (("hub", "a"), ("node", "b")):
-        pairs = pairs.join(nodes.select(F.col("node").alias(name), F.struct("node", "n", "sketch").alias(column)), name)
-    return pairs.where(may_be_similar(percent)).select("a.node", "b.node").toDF("a", "b")
-
-
-def open_pairs(index: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """All pairs ``a``, ``b`` that share a key, may be similar and are in different components.
-
-    Nodes outside a key's largest component meet all its nodes, so the largest
-    component is never joined with itself.
-    """
-    sizes = index.groupBy("key", "component").count()
-    largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    index = index.join(nodes.select("node", "n", "sketch"), "node").join(largest, "key")
-    index = index.select("key", "largest", F.struct("node", "n", "sketch", "component").alias("a"))
-    others = index.where("a.component != largest").select("key", F.col("a").alias("b"))
-    pairs = index.join(others, "key").where(
-        "a.component != b.component and (a.component = largest or a.component < b.component)")
-    return pairs.where(may_be_similar(percent)).select("a.node", "b.node").toDF("a", "b").distinct()
+    return link_by_keys(signed.select(F.explode("keys").alias("key"), "node"), nodes.select("node", "n", "sketch"),
+                        may_be_similar(percent), lambda pairs: similar(documents, nodes, pairs, words, percent))
 
 
 def similar(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Of the pairs of nodes ``a`` and ``b``, those whose sets are similar enough.
 
-    The sets come from the texts again, of the documents in pairs only.
+    As many parity bits as there are shingles rule out nearly all others before
+    whole sets are moved.  The sets come from the texts again, of the documents in
+    pairs only.
     """
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = np.zeros(len(batch), bool)
+            total = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
+            for i, (a, b) in enumerate(zip(batch["bits_a"], batch["bits_b"], strict=True)):
+                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+                size = min(len(a), len(b))
+                differ = int(np.bitwise_count(folded(a, size) ^ folded(b, size)).sum())
+                keep[i] = (100 + percent) * differ <= (100 - percent) * total[i]
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
+    pairs = pairs.select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(possible, "a long, b long")
     pairs = written(pairs, "candidates")
     needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes, "node").select("doc_id").distinct()
 

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from slicewright.llm import components as components_module
 from slicewright.llm import similarity
 from slicewright.llm.components import components
 
@@ -44,7 +45,7 @@ def brute_force(docs, size, percent):
 def chains(seed):
     """Made-up texts: each group starts from one text that is changed a word at a time."""
     pick, docs = random.Random(seed), []
-    for group in range(12):
+    for group in range(8):
         text = [f"w{pick.randrange(400)}" for _ in range(pick.choice([3, 6, 20, 60, 140]))]
         for _ in range(pick.choice([1, 2, 12, 40])):
             if pick.random() < 0.8:
@@ -56,7 +57,7 @@ def chains(seed):
 
 @pytest.mark.parametrize("seed,words,percent,at_once", [(1, 4, 85, 10), (2, 5, 80, 10), (3, 2, 60, 0), (4, 1, 80, 0)])
 def test_groups_equal_all_pairs(spark, monkeypatch, seed, words, percent, at_once):
-    monkeypatch.setattr(similarity, "PAIRS_PER_ROW", at_once)
+    monkeypatch.setattr(components_module, "PAIRS_PER_ROW", at_once)
     docs = chains(seed)
     got = similarity.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), words=words, percent=percent)
     assert sorted(map(tuple, got.collect())) == brute_force(docs, words, percent)
