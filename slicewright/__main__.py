@@ -47,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--master", default=None)
         if name == "run-batch":
             p.add_argument("--warehouse", required=True)
+        else:
+            p.add_argument("--output", required=True, help="new folder for the plan")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
     spec = _spec(args)
@@ -56,7 +58,8 @@ def main(argv: list[str] | None = None) -> int:
                                      spec.source_system, spec.batch)
         plan = planning.load_plan(work, folder.rules(), spec.source_system, spec.base_database,
                                   spec.environment)
-        plan.select(*planning.LOAD_PLAN_COLUMNS).show(1000, truncate=False)
+        plan.select(*planning.LOAD_PLAN_COLUMNS).write.parquet(args.output)
+        print(f"{spark.read.parquet(args.output).count()} work items written to {args.output}")
         return 0
     db = database_name(spec.base_database, spec.environment)
     root = args.warehouse.rstrip("/")

@@ -75,8 +75,9 @@ def item_features(items: DataFrame, file_log: DataFrame, config: DataFrame, rule
         F.coalesce(F.col("_r_target"), F.lit("none")).alias("r_target"),
         _flag(F.col("_f_name").isNull()).alias("f_name_null"),
         _flag(F.col("_f_size").isNull()).alias("f_size_null"),
-        F.least(F.greatest(F.coalesce(F.col("_f_late"), F.lit(0)), F.lit(0)), F.lit(10))
-        .cast("double").alias("f_days_late"),
+        # the logarithm keeps the order of long delays and files that came early
+        (F.signum(F.coalesce(F.col("_f_late"), F.lit(0)).cast("double"))
+         * F.log1p(F.abs(F.coalesce(F.col("_f_late"), F.lit(0))).cast("double"))).alias("f_days_late"),
         _flag(F.col("_f_pattern") == F.col("source_object_name")).alias("f_pattern_match"),
         _flag(F.col("_r_id").isNotNull()).alias("r_has_rule"),
         _flag(F.col("_r_source").isin(*known_sources)).alias("r_known_source"),

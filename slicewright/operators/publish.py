@@ -163,6 +163,7 @@ def publish_to_table(table: FileTable, slice_rows: DataFrame, mode: str, slice_v
     sc, bc = table.slice_col, table.batch_col
     incoming = incoming_rows(slice_rows, mode, batch, bc)
     table.ensure(slice_rows.schema)
+    table.recover()  # a purge reads the table before it replaces a scope
     if mode == FULL:
         table.replace(incoming, slice_value, None)
     elif mode == BATCH:

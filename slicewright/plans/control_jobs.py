@@ -9,6 +9,7 @@ independent engine.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -363,7 +364,7 @@ def select_list_scope_checks(spark: SparkSession, rules: DataFrame,
             check = scope_check(project_columns(spark, catalog.get(name), r.source_columns),
                                 r.mode)
             rows.append((r.rule_id, check.has_slice, check.has_batch, check.ok))
-        except Exception:
+        except AnalysisException:
             rows.append((r.rule_id, False, False, False))
     return spark.createDataFrame(
         rows, "rule_id bigint, has_slice boolean, has_batch boolean, ok boolean")
@@ -389,10 +390,10 @@ def control_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         if name == "ingest_ledger":
             bad = bad | F.col("batch_id").isNull()
         df.where(bad).write.parquet(f"{root}/rejected/{name}")
-        parts.append(df.select(F.lit(name).alias("relation"),
-                               F.coalesce(bad, F.lit(False)).cast("long").alias("_bad")))
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count"),
+                            F.coalesce(F.sum(bad.cast("long")), F.lit(0)).cast("long").alias("rejected"))
+                     .select(F.lit(name).alias("relation"), "row_count", "rejected"))
     allrows = parts[0]
     for p in parts[1:]:
         allrows = allrows.unionByName(p)
-    return (allrows.groupBy("relation")
-            .agg(F.count(F.lit(1)).alias("row_count"), F.sum("_bad").cast("long").alias("rejected")))
+    return allrows

@@ -154,8 +154,9 @@ def scan_published_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rule = (planning.winning_rules(t.rules(), DEFAULT_RUN.source_system)
             .where(F.col("source_table") == F.lit("pub_claim_lines"))
             .select("source_schema", "source_table").first())
-    name = f"{rule.source_schema}.{rule.source_table}" if rule else "lake.pub_claim_lines"
-    return _lake(spark, t).get(name)
+    if rule is None:
+        raise LookupError("no active rule names pub_claim_lines")
+    return _lake(spark, t).get(f"{rule.source_schema}.{rule.source_table}")
 
 
 def filter_slice_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,8 +74,7 @@ class TableLoad:
 
 
 def _error_text(exc: BaseException) -> str:
-    text = str(exc).strip() or type(exc).__name__
-    return text.splitlines()[0]
+    return str(exc).strip() or type(exc).__name__
 
 
 def load_one(spark: SparkSession, load: TableLoad, catalog: SourceCatalog, warehouse: Warehouse,
@@ -206,6 +205,7 @@ def record_verdicts(run: BatchRun, spec: RunSpec, outcomes: DataFrame) -> int:
     (they would otherwise be lost silently); the number is also logged and
     written to ``report.json`` in the run folder.
     """
+    run.ledger.recover()  # before it is read, or rows of an interrupted update would be lost
     verdicts = audit.file_verdict(outcomes)
     current = (run.ledger.read().where((F.col("batch_id") == F.lit(spec.batch))
                                        & (F.col("data_source") == F.lit(spec.source_system))))
@@ -227,6 +227,7 @@ def run_batch(run: BatchRun, spec: RunSpec, parallelism: int = 4) -> DataFrame:
     A run with no work items writes nothing.  Running it again with the same
     parameters changes neither the ledger nor any target.
     """
+    run.ledger.recover()
     outcomes = publish_batch(run, spec, parallelism)
     if not outcomes.isEmpty():
         record_verdicts(run, spec, outcomes)

@@ -151,8 +151,15 @@ class FileTable:
         return df.select(*schema.names)
 
     def create(self, df: DataFrame) -> None:
-        """Write a new table; fails if the folder already exists."""
-        (rebalanced(df, self.slice_col, self.batch_col).write.mode("errorifexists")
+        """Write a new table; fails if the table already exists.
+
+        The schema comes last and makes the table exist, so a copy that was
+        interrupted is written again over its own partitions.
+        """
+        if self._written():
+            raise ValueError(f"table {self.path} already exists")
+        (rebalanced(df, self.slice_col, self.batch_col).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.slice_col, self.batch_col).parquet(self.path))
         self._write_schema(df.schema)
 

@@ -52,7 +52,23 @@ class KeyedTable:
         full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
         return self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
 
+    def recover(self) -> None:
+        """Finish every update whose merged buckets were complete when it stopped."""
+        for token in self.fs.list_dirs(f"{self.path}/_staging"):
+            stage = f"{self.path}/_staging/{token}"
+            if self.fs.exists(f"{stage}/merged/_SUCCESS") and not self.fs.exists(f"{stage}/_PROMOTED"):
+                self._promote(stage)
+
+    def _promote(self, stage: str) -> None:
+        schema = T.StructType([*self.schema().fields, T.StructField(BUCKET, T.IntegerType())])
+        staged = (self.spark.read.schema(schema).option("basePath", f"{stage}/merged")
+                  .parquet(f"{stage}/merged"))
+        (staged.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(self.path))
+        self.fs.write_text(f"{stage}/_PROMOTED", "")
+
     def read(self) -> DataFrame:
+        self.recover()
         schema = self.schema()
         if schema is None:
             raise LookupError(f"table {self.path} does not exist")
@@ -60,6 +76,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows`` by key (keys must be unique in ``rows``)."""
+        self.recover()
         schema = self.schema()
         if schema is None:
             self.fs.write_text(self._schema_file, rows.schema.json())
@@ -82,15 +99,13 @@ class KeyedTable:
         merged = kept.unionByName(update)
         merged.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET) \
             .parquet(f"{stage}/merged")
-        staged = (self.spark.read.schema(merged.schema).option("basePath", f"{stage}/merged")
-                  .parquet(f"{stage}/merged"))
-        (staged.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+        self._promote(stage)
         self.fs.delete_own(stage)
 
     def read_matching(self, values: DataFrame) -> DataFrame:
         """Rows whose bucket columns equal (NULL-safely) a row of ``values``,
         reading only the buckets those values hash to."""
+        self.recover()
         schema = self.schema()
         if schema is None:
             raise LookupError(f"table {self.path} does not exist")

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from slicewright.__main__ import main
+from slicewright.plans.control_jobs import load_plan_job
 from slicewright.plans.runs import BatchRun
 
 
-def test_plan_prints(spark, sf0001, capsys):
-    assert main(["plan", "--tables", sf0001]) == 0
-    assert "target_name" in capsys.readouterr().out
+def test_plan_writes_every_work_item(spark, sf0001, tmp_path, capsys):
+    assert main(["plan", "--tables", sf0001, "--output", f"{tmp_path}/plan"]) == 0
+    items = spark.read.parquet(f"{tmp_path}/plan").count()
+    assert items == load_plan_job(spark, sf0001).count() and f"{items} work items" in capsys.readouterr().out
 
 
 def test_run_batch_twice_keeps_the_ledger(spark, sf0001, tmp_path):
