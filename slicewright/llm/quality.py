@@ -136,7 +136,7 @@ def train(inputs: Inputs, labels: np.ndarray, rate: float = 0.05, shrink: float
     bias, weights = float(np.log(share / (1 - share))), np.zeros(INPUTS, np.float32)
     vectors = draw.normal(0, 0.01, (INPUTS, RANK)).astype(np.float32)
     seen_weights, seen_vectors = np.full(INPUTS, 1e-6, np.float32), np.full((INPUTS, RANK), 1e-6, np.float32)
-    for _ in range(max(EPOCHS, STEPS * BATCH // len(labels))):
+    for _ in range(max(EPOCHS, STEPS // max(1, len(labels) // BATCH))):
         order = draw.permutation(len(labels))
         for rows in np.array_split(order, max(1, len(order) // BATCH)):
             x = np.zeros((len(rows), INPUTS), np.float32)

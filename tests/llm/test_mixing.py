@@ -11,7 +11,7 @@ from slicewright.llm import mixing
 def test_rates_reach_the_targets(spark):
     draw = np.random.default_rng(3)
     parts = draw.dirichlet([0.3, 0.3], 300)
-    table = spark.createDataFrame([(int(draw.integers(1, 90)), p.tolist()) for p in parts], "tokens long, posterior array<double>")
+    table = spark.createDataFrame([(int(draw.integers(1, 90)), p.tolist()) for p in parts], "tokens long, posterior array<double>").coalesce(1)
     rows = table.withColumn("rate", mixing.fit_rates(table, [1.3, 0.2], 60)).collect()
     tokens, rates = np.array([r.tokens for r in rows]), np.array([r.rate for r in rows])
     weights = np.array([r.posterior for r in rows]) * tokens[:, None]
