@@ -259,7 +259,7 @@ def replay_purge_batches(table: FileTable, slice_rows: DataFrame, slice_value: s
         marker = f"{progress_dir}/{escape_partition_value(batch)}"
         if table.fs.exists(marker):
             continue
-        publish_to_table(table, slice_rows, PURGE, slice_value, batch)
+        publish_to_table(table, slice_rows, PURGE, slice_value, batch, count_rows=False)
         table.fs.write_text(marker, batch)
         done.append(batch)
     return done

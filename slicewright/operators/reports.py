@@ -178,17 +178,20 @@ def slice_value_variants(tables: dict[str, DataFrame], slice_col: str = "data_sr
 
 
 def target_key_versions(target: DataFrame, key: str = "claim_line_id") -> DataFrame:
-    """Keys held in several versions: rows, batches, tombstones and exact repeats."""
-    per_key = (target.groupBy(key)
-               .agg(F.count(F.lit(1)).alias("row_count"),
-                    F.countDistinct("batch_id").alias("batches"),
-                    _count_if(F.col("del_flg") == F.lit("1")).alias("tombstones"))
-               .where(F.col("row_count") > 1))
-    distinct_rows = (target.distinct().groupBy(key)
-                     .agg(F.count(F.lit(1)).alias("_distinct")))
-    joined = per_key.join(distinct_rows, key)
-    return joined.select(key, "row_count", "batches", "tombstones",
-                         (F.col("row_count") - F.col("_distinct")).alias("exact_repeats"))
+    """Keys held in several versions: rows, batches, tombstones and exact repeats.
+
+    Rows are told apart by a digest of all their columns, so whole rows are
+    never shuffled.  Rows without a key are left out.
+    """
+    digest = F.sha2(F.to_json(F.struct(*target.columns), {"ignoreNullFields": "false"}), 256)
+    versions = (target.where(F.col(key).isNotNull()).groupBy(key, "batch_id", digest.alias("_row"))
+                .agg(F.count(F.lit(1)).alias("_n"),
+                     _count_if(F.col("del_flg") == F.lit("1")).alias("_tombstones")))
+    return (versions.groupBy(key)
+            .agg(F.sum("_n").alias("row_count"), F.countDistinct("batch_id").alias("batches"),
+                 F.sum("_tombstones").alias("tombstones"),
+                 (F.sum("_n") - F.count(F.lit(1))).alias("exact_repeats"))
+            .where(F.col("row_count") > 1))
 
 
 def current_view(target: DataFrame, key: str, batch_col: str = "batch_id") -> DataFrame:

@@ -270,13 +270,12 @@ def replay_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_folder(spark, "replay_batches")
     table = FileTable(spark, f"{root}/target")
     table.create(t.read("wh_claim_lines"))
-    source = t.read("pub_claim_lines")
-    first, last = DEFAULT_BATCH_RANGE
-    batches = sorted(r[0] for r in source.where(
-        (F.col("batch_id") >= F.lit(first)) & (F.col("batch_id") <= F.lit(last)))
-        .select("batch_id").distinct().collect())
-    publish.replay_purge_batches(table, publish.filter_slice(source, DEFAULT_SLICE),
-                                 DEFAULT_SLICE, batches, f"{root}/progress")
+    source = t.read("pub_claim_lines").where(F.col("batch_id").between(*DEFAULT_BATCH_RANGE))
+    batches = sorted(r[0] for r in source.select("batch_id").distinct().collect())
+    # one copy by batch, so that replaying a batch reads that batch only
+    by_batch = FileTable(spark, f"{root}/published")
+    by_batch.create(publish.filter_slice(source, DEFAULT_SLICE))
+    publish.replay_purge_batches(table, by_batch.read(), DEFAULT_SLICE, batches, f"{root}/progress")
     return table.read()
 
 

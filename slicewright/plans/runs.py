@@ -13,8 +13,7 @@
    slice, and publish it to the target through a staged write.  Loads of
    different targets run concurrently; loads of one target run in turn.  A
    failing load fails its own items and the others go on.
-4. The per-table results (a small table, broadcast) are joined back to every
-   work item.
+4. The per-table results are joined back to every work item.
 
 ``run_batch`` plans the work from the control tables, materialises the plan,
 runs the loads, writes the typed outcome table, rolls outcomes up to file
@@ -121,8 +120,7 @@ def run_loads(spark: SparkSession, plan: DataFrame, catalog: SourceCatalog, ware
                  .distinct().collect())
     loads = [TableLoad(*row) for row in load_rows]
     results = _run_table_loads(spark, loads, catalog, warehouse, batch, parallelism)
-    # At most one row per active rule of the source system: safe to broadcast.
-    result_df = F.broadcast(spark.createDataFrame(results, _RESULT_SCHEMA))
+    result_df = spark.createDataFrame(results, _RESULT_SCHEMA)
     joined = checked.join(result_df, checked["publish_tablename"] == result_df["_r_table"], "left")
     reason = F.col("_reason")
     no_target = reason.isin("no_rule", "null_file_name", "null_location")
@@ -272,6 +270,16 @@ def run_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_batch(_next_run_root(run, "r"), DEFAULT_RUN)
 
 
+def outcome_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed outcome table that the default batch run writes: one row per
+    work item, equal ones kept, with the whole error text of each failure."""
+    run = _next_run_root(prepare_run(spark, tables_dir, DEFAULT_RUN, "outcome_table"), "r")
+    run_batch(run, DEFAULT_RUN)
+    return spark.read.schema(OUTCOMES).parquet(f"{run.run_root}/outcomes").select(
+        "conf_id", "publish_count", "file_id", "status", "file_name", "path", "message",
+        "target_table")
+
+
 def rerun_after_stop_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A run that stopped after its target writes and before its ledger
     update, restarted from the control tables and finished."""

@@ -59,6 +59,10 @@ MEMBER_PROFILES = _struct(
     ("tags", T.ArrayType(S, True)), ("data_src_nm", S), ("batch_id", S), ("del_flg", S),
     ("published_at", T.TimestampNTZType()))
 
+STAGING_LOG = _struct(
+    ("event_id", L), ("staging_id", L), ("event", S), ("target_schema", S), ("target_table", S),
+    ("data_src_nm", S), ("batch_id", S), ("row_count", L), ("event_at", T.TimestampNTZType()))
+
 # Load outcomes: one row per work item.  Ids and counts are 64-bit.
 OUTCOMES = _struct(
     ("conf_id", L), ("file_id", L), ("status", S), ("publish_count", L), ("rows_written", L),
@@ -70,6 +74,7 @@ DECLARED = {
     "object_config": OBJECT_CONFIG,
     "replicate_rules": REPLICATE_RULES,
     "outcome_log": OUTCOME_LOG,
+    "staging_log": STAGING_LOG,
     "pub_claim_lines": CLAIM_LINES,
     "wh_claim_lines": CLAIM_LINES,
     "pub_member_profiles": MEMBER_PROFILES,
