@@ -96,6 +96,14 @@ def test_failures_stay_with_their_items(spark, small_folder):
     assert sorted(r.claim_line_id for r in target.collect()) == [1, 3]
 
 
+def test_equal_work_items_have_an_outcome_each(spark, small_folder):
+    run = runs._next_run_root(runs.prepare_run(spark, small_folder, SPEC, "t"), "r")
+    plan = runs.plan_batch(run, SPEC)
+    outcomes = runs.run_loads(spark, plan.union(plan), run.catalog, run.warehouse, SPEC.batch)
+    assert {r.file_id: r["count"] for r in outcomes.groupBy("file_id").count().collect()} == {
+        1: 2, 2: 2, 3: 2, 5: 2}
+
+
 def test_ledger_records_verdicts_and_keeps_other_rows(spark, small_folder):
     run = runs._next_run_root(runs.prepare_run(spark, small_folder, SPEC, "t"), "r")
     ledger = {r.log_id: r for r in runs.run_batch(run, SPEC).collect()}
