@@ -72,7 +72,8 @@ def link_by_keys(index: DataFrame, nodes: DataFrame, possible: F.Column, confirm
         if last:
             found = _open_pairs(index, nodes, possible)
         else:  # one more node of each key is compared with all others, and is then done
-            hubs = index.groupBy("key").agg(F.min(F.struct("node", "component")).alias("first"))
+            # each key picks its own, so that keys of one large group try many of its nodes at once
+            hubs = index.groupBy("key").agg(F.min_by(F.struct("node", "component"), F.xxhash64("key", "node")).alias("first"))
             marked = index.join(hubs, "key").where("node != first.node")
             found = _hub_pairs(marked.where("component != first.component").select(F.col("first.node").alias("hub"), "node"), nodes, possible)
             index = marked.select("key", "node")
