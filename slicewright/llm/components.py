@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from slicewright.llm.tables import written
 
-PAIRS_PER_ROW = 20  # so many pairs for each row of the index are compared at once
+PAIRS_PER_ROW = 1  # up to so many pairs for each row of the index, comparing all costs less than another round
+EARLIER_KEYS = 4
 
 
 def components(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
@@ -102,13 +103,17 @@ def _open_pairs(index: DataFrame, nodes: DataFrame, possible: F.Column) -> DataF
     """All pairs ``a``, ``b`` that share a key, may link and are in different components.
 
     Nodes outside a key's largest component meet all its nodes, so the largest
-    component is never joined with itself.
+    component is never joined with itself.  Two nodes that share many keys would meet
+    at each of them, so every row carries the keys just before its own: nodes that have
+    one of those in common have met already, and at their first common key none can be.
     """
     sizes = index.groupBy("key", "component").count()
     largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    index = index.join(nodes, "node").join(largest, "key")
-    index = index.select("key", "largest", F.struct("component", *nodes.columns).alias("a"))
+    earlier = Window.partitionBy("node").orderBy("key").rowsBetween(-EARLIER_KEYS, -1)
+    index = index.withColumn("earlier", F.collect_list("key").over(earlier)).join(nodes, "node").join(largest, "key")
+    index = index.select("key", "largest", F.struct("component", "earlier", *nodes.columns).alias("a"))
     others = index.where("a.component != largest").select("key", F.col("a").alias("b"))
     pairs = index.join(others, "key").where(
         "a.component != b.component and (a.component = largest or a.component < b.component)")
-    return pairs.where(possible).select("a.node", "b.node").toDF("a", "b").distinct()
+    pairs = pairs.where(possible & ~F.arrays_overlap("a.earlier", "b.earlier"))
+    return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
