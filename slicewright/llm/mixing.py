@@ -3,13 +3,14 @@
 Labels name the domain of some documents.  One classifier per domain, learned
 from them, gives every document a posterior over the domains.  Least squares then
 fits a rate per document, nonnegative, so that the expected tokens of each domain
-come near its target.  A gradient step changes a rate only by the document's
-posterior times one number per domain; so the steps, and not the rates, are kept,
-and each pass over the documents computes the rates anew from them.
+come near its target and the rates stay near 1.  The best rates depend only on the
+document's posterior and one price per domain; so Newton's method looks for the
+prices, and each pass over the documents computes the rates anew from them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +24,8 @@ from slicewright.llm.words import hash_words
 
 # Of the tokens that each domain has, the share that the mix should have.
 TARGETS = {"good": 1.0, "poor": 0.25, "toxic": 0.0}
-STEPS = 25
-CLOSE = 0.001
+STEPS = 60  # passes over the documents, at most
+CLOSE = 0.001  # how far a domain may be off for a price of 1, as a share of its own tokens
 
 
 def fit_domains(labelled: DataFrame, domains: list[str], text: str = "text", domain: str = "domain") -> list[quality.FactorisationMachine]:
@@ -52,38 +53,53 @@ def posteriors(documents: DataFrame, models: list[quality.FactorisationMachine],
     return documents.mapInArrow(classify, f"doc_id {kind}, tokens long, posterior array<double>")
 
 
-def rate(steps: list[np.ndarray]) -> F.Column:
-    """The rate after the steps: from 1, each takes its share off and stops at 0."""
-    if not steps:
-        return F.lit(1.0)
-    given = F.array(*(F.array(*(F.lit(float(x)) for x in step)) for step in steps))
-    change = lambda step: sum((F.col("posterior")[d] * step[d] for d in range(len(steps[0]))), F.lit(0.0))
-    return F.aggregate(given, F.lit(1.0), lambda r, step: F.greatest(F.lit(0.0), r - change(step)))
+def rate(prices: np.ndarray, most: float = math.inf) -> F.Column:
+    """The rate at these prices: 1 less each domain's price by its part of the document, from 0 to ``most``."""
+    return F.least(F.lit(float(most)), F.greatest(F.lit(0.0), _free_rate(prices)))
+
+
+def _free_rate(prices: np.ndarray) -> F.Column:
+    return F.lit(1.0) - sum((F.col("posterior")[d] * float(price) for d, price in enumerate(prices)), F.lit(0.0))
 
 
-def fit_rates(classified: DataFrame, targets: list[float], max_steps: int = STEPS) -> F.Column:
+def fit_rates(classified: DataFrame, targets: list[float], max_steps: int = STEPS, most: float = math.inf) -> F.Column:
     """The rate with which each domain's expected tokens are ``targets`` times what they are now.
 
-    Stops early when all are within ``CLOSE`` of all tokens.  Without tokens every
-    rate is 1.
+    Each domain is measured by its own tokens, so small ones come as near to their
+    targets as large ones.  No rate is over ``most``.  Where the targets contradict
+    each other, the rates are a compromise.  Without tokens every rate is 1.
     """
     n = len(targets)
     part = lambda d: F.col("posterior")[d] * F.col("tokens")
-    products = [F.sum(part(i) * F.col("posterior")[j]) for i in range(n) for j in range(n)]
-    first = classified.agg(F.sum("tokens"), *(F.sum(part(d)) for d in range(n)), *products).first()
-    total = first[0] or 0
-    if not total:
+    first = classified.agg(F.sum("tokens"), *(F.sum(part(d)) for d in range(n))).first()
+    if not first[0]:
         return F.lit(1.0)
-    wanted = np.array(first[1:n + 1]) * np.array(targets) / total
-    reach = 1 / np.linalg.eigvalsh(np.array(first[n + 1:]).reshape(n, n) / total).max()
-    steps: list[np.ndarray] = []
+    size = np.maximum(np.array(first[1:]) / first[0], 1e-12)
+    wanted = size * np.array(targets)
+
+    def look(prices: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The convex function that the prices minimise, its slope and its curvature."""
+        free, kept = _free_rate(prices), rate(prices, most)
+        moves = F.when((free > 0) & (free <= most), F.lit(1.0)).otherwise(0.0)
+        sums = classified.agg(F.sum(F.col("tokens") * kept * (free - kept / 2)), *(F.sum(part(d) * kept) for d in range(n)),
+                              *(F.sum(part(i) * F.col("posterior")[j] * moves) for i in range(n) for j in range(n))).first()
+        sums = np.array(sums, float) / first[0]
+        return (sums[0] + wanted @ prices + CLOSE / 2 * size @ prices ** 2, wanted + CLOSE * size * prices - sums[1:n + 1],
+                sums[n + 1:].reshape(n, n) + CLOSE * np.diag(size))
+
+    prices = np.zeros(n)
+    value, slope, curve = look(prices)
+    step = -np.linalg.solve(curve, slope)
     for _ in range(max_steps):
-        now = classified.select("tokens", "posterior", rate(steps).alias("rate")).agg(*(F.sum(part(d) * F.col("rate")) for d in range(n))).first()
-        off = np.array(now) / total - wanted
-        if np.abs(off).max() < CLOSE:
+        if (np.abs(slope) < CLOSE / 10 * size).all():
             break
-        steps.append(reach * off)
-    return rate(steps)
+        new = look(prices + step)
+        if new[0] > value + 1e-4 * slope @ step + 1e-13:
+            step = step / 2
+            continue
+        prices, (value, slope, curve) = prices + step, new
+        step = -np.linalg.solve(curve, slope)
+    return rate(prices, most)
 
 
 def labelled_domains(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -92,17 +108,20 @@ def labelled_domains(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id").select("text", "domain")
 
 
-def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
+def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS,
+        doc_id: str = "doc_id", most: float = math.inf) -> DataFrame:
     """One row per document: its id, ``tokens``, ``posterior`` by domain and ``rate``.
 
     ``targets`` gives for each domain the share of its present tokens to keep; over
-    1 repeats documents.  Null and empty texts have no tokens and weigh nothing.
+    1 repeats documents.  No rate is over ``most``.  Null and empty texts have no
+    tokens and weigh nothing.
     """
     domains = sorted(targets)
-    classified = written(posteriors(documents, fit_domains(labelled, domains)), "domains")
-    fitted = fit_rates(classified, [targets[name] for name in domains])
+    classified = written(posteriors(documents, fit_domains(labelled, domains), doc_id), "domains")
+    fitted = fit_rates(classified, [targets[name] for name in domains], most=most)
     named = F.map_from_arrays(F.array(*map(F.lit, domains)), "posterior")
-    return classified.withColumn("rate", fitted).select("doc_id", "tokens", named.alias("posterior"), "rate")
+    return classified.withColumn("rate", fitted).select(
+        F.col("doc_id").alias(doc_id), "tokens", named.alias("posterior"), "rate")
 
 
 def mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,17 @@ def test_rates_reach_the_targets(spark):
     assert np.allclose((weights * rates[:, None]).sum(axis=0), weights.sum(axis=0) * [1.3, 0.2], atol=0.002 * tokens.sum())
 
 
+def test_small_domains_reach_their_targets(spark):
+    """One document in 200 is toxic, one in 2,000 is poor."""
+    kinds = [[0.998, 0.001, 0.001]] * 1989 + [[0.0, 0.0, 1.0]] * 10 + [[0.0, 1.0, 0.0]]
+    table = spark.createDataFrame([(10, p) for p in kinds], "tokens long, posterior array<double>").coalesce(1)
+    sure = spark.createDataFrame([(10, [float(x > 0.5) for x in p]) for p in kinds], "tokens long, posterior array<double>").coalesce(1)
+    exact = {tuple(r.posterior): r.rate for r in sure.withColumn("rate", mixing.fit_rates(sure, [1.0, 0.25, 0.0])).collect()}
+    assert np.allclose([exact[1, 0, 0], exact[0, 1, 0], exact[0, 0, 1]], [1, 0.25, 0], atol=0.01)
+    rates = [r.rate for r in table.withColumn("rate", mixing.fit_rates(table, [1.0, 0.25, 0.0])).collect()]
+    assert max(rates[1989:1999]) < 0.01 and min(rates[:1989]) > 0.9
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame([(1, None), (1, ""), (None, "a b"), (2, "bad bad")], "doc_id long, text string")
     labelled = spark.createDataFrame([("fine words", "good"), ("bad", "toxic"), (None, "poor"), ("x", None)], "text string, domain string")
