@@ -19,11 +19,22 @@ def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return language.keep_identified(docs, language.fit(docs))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a ``_row`` that tells even equal rows apart.
+
+    They are written once, so that the numbers stay the same whenever they are read.
+    """
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    groups = similarity.near_duplicates(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    repeats = groups.select(F.col("doc_id").alias("repeat")).distinct()
-    return docs.join(repeats, F.col("doc_id") == F.col("repeat"), "left_anti")
+    """One document of each group of near duplicates: that with the smallest id, null ids last."""
+    rows = numbered(docs)
+    groups = similarity.near_duplicates(rows, "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    firsts = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
+              .agg(F.min(order).alias("first")).select("first._row"))
+    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

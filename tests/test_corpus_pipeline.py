@@ -1,0 +1,15 @@
+"""Stages of the corpus: which of repeated rows stay."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Rows repeated whole, null ids, and two texts that share an id."""
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(1, one), (1, one), (2, one), (2, two), (None, three), (None, three), (None, two), (3, None), (3, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.distinct(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (2, two), (None, three), (3, None), (3, None), (4, "")], key=str)
