@@ -43,10 +43,15 @@ def decontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose rate in the mix rounds to one or more, once each."""
-    rates = mixing.mix(docs, mixing.labelled_domains(docs, read_table(spark, tables_dir, "labels")))
-    dropped = rates.where("rate < 0.5").select(F.col("doc_id").alias("dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
+    """Each document at most once, with its rate in the mix as the probability.
+
+    A hash of the document decides, so the same documents stay each time.
+    """
+    rows = numbered(docs)
+    labelled = mixing.labelled_domains(docs, read_table(spark, tables_dir, "labels"))
+    rates = mixing.mix(rows, labelled, doc_id="_row", most=1.0).select("_row", "rate")
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    return rows.withColumn("_draw", draw).join(rates, "_row").where("_draw < rate").select(docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,8 +1,23 @@
-"""Stages of the corpus: which of repeated rows stay."""
+"""Stages of the corpus: the mix that comes out, and which of repeated rows stay."""
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from slicewright.llm import mixing
+
+
+def test_each_domain_keeps_its_target(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").otherwise("poor")
+    labels = labels.select("doc_id", domain.alias("domain"))
+    tokens = lambda table: {r.domain: r.n for r in table.join(labels, "doc_id").groupBy("domain").agg(
+        F.sum(F.size(F.split("text", " "))).alias("n")).collect()}
+    before, after = tokens(docs), tokens(corpus_pipeline.mixed(spark, docs, folder))
+    assert {name: after.get(name, 0) / before[name] for name in before} == pytest.approx(mixing.TARGETS, abs=0.06)
 
 
 def test_one_row_of_each_group_stays(spark):
