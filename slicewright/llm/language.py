@@ -1,6 +1,7 @@
 """Language identification with a bit-sliced Bloom filter of letter sequences.
 
-The filter has one row of bits per slot and one bit per language in it.  The
+The filter has one row of bits per slot and one bit per language in it, in as many
+words of 64 bits as the languages need.  The
 slots of a sequence, combined with AND, give all languages that contain it at
 once.  A text counts, for each language, how many of its sequences the language
 contains; the share expected from false positives is taken off, and the largest
@@ -34,11 +35,15 @@ LETTER = re.compile(r"[^\W\d_]")
 
 class LanguageFilter(NamedTuple):
     languages: list[str]  # the first is the most frequent
-    slots: np.ndarray  # uint32, bit i for language i
+    slots: np.ndarray  # uint64; row i // 64 has bit i % 64 for language i
 
     def false_positives(self) -> np.ndarray:
         """Of each language, the share of unknown sequences that it seems to contain."""
-        return np.array([((self.slots >> np.uint32(i)) & 1).mean() ** HASHES for i in range(len(self.languages))])
+        return np.array([bit_of(self.slots, i).mean() ** HASHES for i in range(len(self.languages))])
+
+
+def bit_of(rows: np.ndarray, language: int) -> np.ndarray:
+    return (rows[language // 64] >> np.uint64(language % 64)) & np.uint64(1)
 
 
 def _letters() -> np.ndarray:
@@ -80,15 +85,16 @@ def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def fit(texts: DataFrame, text: str = "text", lang: str = "lang",
         texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageFilter:
-    """Learn the languages of labelled texts, at most 32, from about so many texts of each.
+    """Learn the languages of labelled texts from about so many texts of each.
 
-    Rows without text or language do not count.  The sample is drawn by a hash
+    Rows without text or language do not count.  If none is left, the filter knows
+    no language.  The sample is drawn by a hash
     of the text, so it is the same each time.
     """
     texts = texts.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     counts = {r.lang: r["count"] for r in texts.groupBy("lang").count().collect()}
-    if not 0 < len(counts) <= 32:
-        raise ValueError(f"between 1 and 32 languages can be learned, not {len(counts)}")
+    if not counts:
+        return LanguageFilter([], np.zeros((0, 1 << SLOT_BITS), np.uint64))
     languages = sorted(counts, key=lambda name: (-counts[name], name))
     share = F.create_map(*(F.lit(x) for name in languages for x in (name, min(1.0, texts_per_language / counts[name]))))
     drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
@@ -108,10 +114,11 @@ def fit(texts: DataFrame, text: str = "text", lang: str = "lang",
              .groupBy("language", "gram").count().where(F.col("count") >= MIN_TEXTS))
     places = [F.shiftrightunsigned("gram", SLOT_BITS * k).bitwiseAND(F.lit((1 << SLOT_BITS) - 1)) for k in range(HASHES)]
     filled = (known.select("language", F.explode(F.array(*places)).alias("slot"))
-              .groupBy("slot").agg(F.bit_or(F.expr("shiftleft(1L, language)")).alias("languages")))
-    rows = filled.toPandas()  # a row per slot at most
-    slots = np.zeros(1 << SLOT_BITS, np.uint32)
-    slots[rows["slot"].to_numpy(np.int64)] = rows["languages"].to_numpy(np.int64).astype(np.uint32)
+              .groupBy(F.expr("language div 64").alias("row"), "slot")
+              .agg(F.bit_or(F.expr("shiftleft(1L, language % 64)")).alias("languages")))
+    rows = filled.toPandas()  # for 64 languages, a row per slot at most
+    slots = np.zeros((-(-len(languages) // 64), 1 << SLOT_BITS), np.uint64)
+    slots[rows["row"].to_numpy(np.int64), rows["slot"].to_numpy(np.int64)] = rows["languages"].to_numpy(np.int64).view(np.uint64)
     return LanguageFilter(languages, slots)
 
 
@@ -122,15 +129,16 @@ def shares(texts: pa.Array, known: LanguageFilter) -> tuple[np.ndarray, np.ndarr
     hits = np.zeros((len(known.languages), len(texts)))
     for start in range(0, int(ends[-1]), PIECE):
         at, hashes = grams(data[start:start + PIECE + GRAM - 1])
-        found = np.full(len(at), 0xFFFFFFFF, np.uint32)
-        for slot in slots_of(hashes):
-            found &= known.slots[slot]
+        first_slot, *others = slots_of(hashes)
+        found = known.slots[:, first_slot]
+        for slot in others:
+            found &= known.slots[:, slot]
         first, last = np.searchsorted(ends, [start, start + PIECE])
         first = max(0, first - 1)
         edges = np.searchsorted(at + start, ends[first:last + 1])
         total[first:last] += np.diff(edges)
         for i in range(len(known.languages)):
-            sums = np.concatenate([[0], np.cumsum((found >> np.uint32(i)) & np.uint32(1))])
+            sums = np.concatenate([[0], np.cumsum(bit_of(found, i).astype(np.int64))])
             hits[i, first:last] += np.diff(sums[edges])
     wrong = known.false_positives()[:, None]
     share = (hits / np.maximum(total, 1) - wrong) / np.maximum(1 - wrong, 1e-9)
@@ -142,7 +150,8 @@ def identify(documents: DataFrame, known: LanguageFilter, text: str = "text") ->
 
     ``lang_share`` is the share of the text's letter sequences that the language
     contains, null if it has no sequence.  Texts that are null or without a letter
-    are ``und`` with a score of 0.  Ties, and texts without a sequence, go to the
+    are ``und`` with a score of 0, and so are all if no language is known; their
+    share is then null.  Ties, and texts without a sequence, go to the
     language with more learned texts.  Input columns named like the new ones are
     replaced.
     """
@@ -153,6 +162,10 @@ def identify(documents: DataFrame, known: LanguageFilter, text: str = "text") ->
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(text))
+            if not shared.value.languages:
+                nothing = [pa.array([UNKNOWN] * len(batch), pa.string()), pa.array(np.zeros(len(batch))), pa.nulls(len(batch), pa.float64())]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *nothing], names=[*batch.schema.names, "lang_pred", "lang_score", "lang_share"])
+                continue
             total, share = shares(column, shared.value)
             best = share.argmax(axis=0)
             top, of_all = share.max(axis=0), share.sum(axis=0)
@@ -172,7 +185,7 @@ def keep_identified(documents: DataFrame, known: LanguageFilter, text: str = "te
     """The documents in a known language, with the columns they came with.
 
     Rejected are texts without a letter and texts of whose letter sequences the
-    best language contains less than ``min_share``.  A null ``lang`` is filled in.
+    best language contains less than ``min_share``; without a known language, all are.  A null ``lang`` is filled in.
     """
     columns = documents.columns
     kept = identify(documents, known, text).where(

@@ -40,6 +40,22 @@ def test_shares_do_not_depend_on_pieces(spark, monkeypatch):
         assert np.allclose(a, b)
 
 
+def test_many_languages(spark):
+    """Seventy made-up languages, each with letters of its own."""
+    texts = ["".join(chr(0x4E00 + 50 * i + k) for k in range(20)) for i in range(70)]
+    table = spark.createDataFrame([(f"{text} {'x' * n}", f"l{i:02}") for i, text in enumerate(texts) for n in range(2)], "text string, lang string")
+    rows = language.identify(table, language.fit(table)).collect()
+    assert len(rows) == 140 and all(r.lang_pred == r.lang and r.lang_share > 0.9 for r in rows)
+
+
+def test_no_language(spark):
+    table = spark.createDataFrame([(1, "abcd", None), (2, None, None)], "doc_id long, text string, lang string")
+    for labelled in (table, table.limit(0)):
+        known = language.fit(labelled)
+        assert [tuple(r)[3:] for r in language.identify(table, known).collect()] == [("und", 0.0, None)] * 2
+        assert language.keep_identified(table, known).count() == 0
+
+
 def test_held_out_accuracy(spark, sf001):
     result = language.language_job(spark, sf001).where("held_out")
     truth = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
