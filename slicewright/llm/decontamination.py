@@ -27,6 +27,7 @@ from slicewright.llm.words import Words, hash_words, windows
 
 WINDOW = 10
 MAX_COVERAGE = 0.8
+MIN_CUT = 8  # words; shorter items are everyday phrases too, and cutting them would harm clean texts
 BLOCK_BYTES = 1_000_000
 PAIR_BITS = 22
 
@@ -106,8 +107,8 @@ class PassageAutomaton:
             up = self.short[self.link[state]]
             self.short[state] = (*short[state], *up) if state in short else up
 
-    def search(self, words: list[int]) -> tuple[list[list[int]], set[str | None]]:
-        """The spans [first, last] of hit words and the items that hit them."""
+    def search(self, words: list[int], least: int = 1) -> tuple[list[list[int]], set[str | None]]:
+        """The spans [first, last] of hit words and the items, of ``least`` words or more, that hit them."""
         following, link, length, short = self.next, self.link, self.length, self.short
         state = size = 0
         spans: list[list[int]] = []
@@ -126,13 +127,16 @@ class PassageAutomaton:
                 items |= self.owners[self.full[state]]
                 _cover(spans, at - size + 1, at)
             for n, name in short[state]:
-                if n <= size:
+                if least <= n <= size:
                     items.add(name)
                     _cover(spans, at - n + 1, at)
         return spans, items
 
-    def search_all(self, words: Words) -> Iterator[tuple[list[list[int]], set[str | None]]]:
-        """``search`` of each text, over the stretches whose word pairs all occur in items."""
+    def search_all(self, words: Words, least: np.ndarray | None = None) -> Iterator[tuple[list[list[int]], set[str | None]]]:
+        """``search`` of each text, over the stretches whose word pairs all occur in items.
+
+        ``least`` gives for each text how many words an item must have to count.
+        """
         runs: dict[int, list[tuple[int, int]]] = {}
         if self.shortest < 2:
             runs = {i: [(a, b)] for i, (a, b) in enumerate(zip(words.offsets, words.offsets[1:], strict=False))}
@@ -150,7 +154,7 @@ class PassageAutomaton:
             spans: list[list[int]] = []
             items: set[str | None] = set()
             for a, b in runs.get(text, ()):
-                found, names = self.search(words.hashes[a:b].tolist())
+                found, names = self.search(words.hashes[a:b].tolist(), 1 if least is None else int(least[text]))
                 shift = int(a - words.offsets[text])
                 spans += [[first + shift, last + shift] for first, last in found]
                 items |= names
@@ -233,11 +237,12 @@ def merged(spans: list[list[int]]) -> list[list[int]]:
 
 def remove_leaks(documents: DataFrame, items: DataFrame, text: str = "text", n_chars: str = "n_chars",
                  window: int = WINDOW, max_coverage: float = MAX_COVERAGE,
-                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                 block_bytes: int = BLOCK_BYTES, min_cut: int = MIN_CUT) -> DataFrame:
     """The documents without the hit words, with the columns they came with.
 
     A document of which more than ``max_coverage`` of the words are hit goes as
-    a whole.  Cutting goes on until nothing is hit, since the words around a cut
+    a whole.  An item of fewer than ``min_cut`` words is never cut out; it only
+    counts where it alone makes up so much of a document.  Cutting goes on until nothing is hit, since the words around a cut
     become neighbours.  ``n_chars``, if there is such a column, follows the text.
     Documents without hits, empty and null texts included, stay as they are.
     """
@@ -245,21 +250,22 @@ def remove_leaks(documents: DataFrame, items: DataFrame, text: str = "text", n_c
         if number:
             documents = written(documents, "cleaned")
         automaton = documents.sparkSession.sparkContext.broadcast(PassageAutomaton(block, window))
-        documents = documents.mapInArrow(_cleaner(automaton, text, n_chars, max_coverage), documents.schema)
+        documents = documents.mapInArrow(_cleaner(automaton, text, n_chars, max_coverage, min_cut), documents.schema)
     return documents
 
 
-def _cleaner(automaton, text: str, n_chars: str, max_coverage: float):
+def _cleaner(automaton, text: str, n_chars: str, max_coverage: float, min_cut: int):
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index(text)
             words = hash_words(batch.column(at))
             keep, new = np.ones(len(batch), bool), {}
-            for i, (spans, _) in enumerate(automaton.value.search_all(words)):
+            most = np.floor(max_coverage * np.diff(words.offsets)).astype(np.int64) + 1
+            for i, (spans, _) in enumerate(automaton.value.search_all(words, np.minimum(most, min_cut))):
                 if spans:
                     hit = sum(last - first + 1 for first, last in spans)
                     keep[i] = hit <= max_coverage * (words.offsets[i + 1] - words.offsets[i])
-                    new[i] = _without(batch.column(at)[i].as_py(), spans, automaton.value) if keep[i] else None
+                    new[i] = _without(batch.column(at)[i].as_py(), spans, automaton.value, min_cut) if keep[i] else None
             if new:
                 texts = batch.column(at).to_pylist()
                 for i, value in new.items():
@@ -276,7 +282,7 @@ def _cleaner(automaton, text: str, n_chars: str, max_coverage: float):
     return clean
 
 
-def _without(text: str, spans: list[list[int]], automaton: PassageAutomaton) -> str:
+def _without(text: str, spans: list[list[int]], automaton: PassageAutomaton, min_cut: int) -> str:
     while spans:
         places = [m.span() for m in WORD.finditer(text)]
         kept, at = [], 0
@@ -284,7 +290,7 @@ def _without(text: str, spans: list[list[int]], automaton: PassageAutomaton) ->
             kept.append(text[at:places[first][0]])
             at = places[last][1]
         text = "".join([*kept, text[at:]])
-        spans = next(automaton.search_all(hash_words(pa.array([text]))))[0]
+        spans = next(automaton.search_all(hash_words(pa.array([text])), np.array([min_cut])))[0]
     return text
 
 

@@ -71,6 +71,16 @@ def test_cleaned_documents(spark):
     assert rows[5].text == "here  there and so on"
 
 
+def test_short_items_leave_clean_texts_alone(spark):
+    items = ["Yes", "New York", "one two three four five six seven eight"]
+    docs = ["Yes, they moved to New York in May, and yes, they stayed.", "New York!", "yes no", "Yes", "New York is big",
+            "they count one two three four five six seven eight and then start again"]
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    cleaned = d.remove_leaks(table, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {
+        0: docs[0], 2: docs[2], 4: docs[4], 5: "they count  and then start again"}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
