@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from slicewright.llm.tables import read_table, written
-from slicewright.llm.tokens import BETWEEN_WORDS, Lists, by_size, encode_words
+from slicewright.llm.tokens import BETWEEN_WORDS, Lists, WordBook, by_size
 
 STRETCH = 64  # words that one pair of pointers walks over
 PAIR = 1 << 32  # a pair of ids is one number: the first times this, plus the second
@@ -117,12 +117,25 @@ def spell_groups(a: np.ndarray, b: np.ndarray, partner: np.ndarray, a_offsets: n
 
 def same_bytes(words: list[str], ids: Lists, tokens: pa.Array) -> np.ndarray:
     """Which words have exactly these tokens, with a space before them."""
-    joined = tokens.take(pa.array(ids.values))
-    places = np.frombuffer(joined.buffers()[1], np.int32)[ids.offsets].tolist()
-    data = (joined.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+    text = tokens.take(pa.array(ids.values))
+    places = np.frombuffer(text.buffers()[1], np.int32)[ids.offsets].tolist()
+    data = (text.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
     return np.array([data[start:end] == b" " + word.encode() for word, start, end in zip(words, places, places[1:], strict=False)], bool)
 
 
+@lru_cache(maxsize=1)
+def word_book(byte_level_file: str, pieces_file: str) -> WordBook:
+    """The ids of words by both tokenizers; a word that one of them changes has none."""
+    vocabularies = byte_level(byte_level_file), pieces(pieces_file)
+
+    def encode(words: list[str]) -> tuple[Lists, Lists]:
+        ids = [Lists.of(v.encode(words)) for v in vocabularies]
+        same = np.logical_and(*(same_bytes(words, own, v.tokens) for own, v in zip(ids, vocabularies, strict=True)))
+        return tuple(Lists(own.values[np.repeat(same, own.sizes())], np.concatenate([[0], np.cumsum(own.sizes() * same)])) for own in ids)
+
+    return WordBook(lambda text: BETWEEN_WORDS.split(text) if text else [], encode)
+
+
 def align(documents: DataFrame, byte_level_file: str, pieces_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its tokens, groups and links between the two tokenizers.
 
@@ -133,17 +146,14 @@ def align(documents: DataFrame, byte_level_file: str, pieces_file: str, doc_id:
     texts that a tokenizer changes.  Equal rows stay apart, and other columns are left out.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabularies = byte_level(byte_level_file), pieces(pieces_file)
+        vocabularies, book = (byte_level(byte_level_file), pieces(pieces_file)), word_book(byte_level_file, pieces_file)
         for batch in by_size(batches):
-            texts = [value or "" for value in batch["text"].to_pylist()]
-            words, spelled, encoded = encode_words(texts, lambda value: BETWEEN_WORDS.split(value) if value else [],
-                                                   *(v.encode for v in vocabularies))
-            same = np.logical_and(*(same_bytes(words, ids, v.tokens) for ids, v in zip(encoded, vocabularies, strict=True)))
-            changed = np.concatenate([[0], np.cumsum(~same[spelled.values])])[spelled.offsets]
+            spelled = book.spell([value or "" for value in batch["text"].to_pylist()])
+            changed = np.concatenate([[0], np.cumsum(book.ids[0].sizes()[spelled.values] == 0)])[spelled.offsets]
             sizes = np.where(np.diff(changed) > 0, 0, spelled.sizes())
             used = spelled.values[np.repeat(sizes > 0, spelled.sizes())]
             text_starts = np.concatenate([[0], np.cumsum(sizes)])
-            a, b = (ids.take(used) for ids in encoded)
+            a, b = (ids.take(used) for ids in book.ids)
             ends = [np.cumsum(v.sizes()[ids.values]) for ids, v in zip((a, b), vocabularies, strict=True)]
             edges = np.unique(np.concatenate([text_starts, np.arange(0, len(used), STRETCH)]))
             partner = walk(*ends, a.offsets[edges], b.offsets[edges])

@@ -9,8 +9,9 @@ its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -21,10 +22,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from slicewright.llm.tables import read_table, written
-from slicewright.llm.tokens import by_size, encode_words
+from slicewright.llm.tokens import Lists, WordBook, by_size, joined
 
 CAPACITY = 2048
 END = 0  # the id that ends every document
+TOGETHER = 200  # words that are encoded as one line, which is cheaper than one by one
+MARK = "\x01"  # stands between the words of a line
+AFTER_WORD = re.compile(r"[.,;:!?](?<=[^\W_].)")  # punctuation right after a letter or digit
 
 
 class Run(NamedTuple):
@@ -70,14 +74,27 @@ def best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> list[Run]:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
+def word_book(path: str) -> WordBook:
+    """The ids of words by a tokenizer that drops white space and never joins letters or digits with punctuation."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_file(path)
-    return lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    (mark,) = tokenizer.encode(MARK, add_special_tokens=False).ids
 
+    def encode(words: list[str]) -> tuple[Lists]:
+        parts = []
+        groups = [words[at:at + TOGETHER] for at in range(0, len(words), TOGETHER)]
+        lines = [f" {MARK} ".join([*group, ""]) for group in groups]
+        for group, line in zip(groups, tokenizer.encode_batch_fast(lines, add_special_tokens=False), strict=True):
+            ids = np.array(line.ids, np.int64)
+            ends = np.flatnonzero(ids == mark)
+            if len(ends) == len(group):
+                offsets = np.concatenate([[0], ends - np.arange(len(ends))])
+                parts.append(Lists(ids[ids != mark], offsets))
+            else:  # the mark is in a word too
+                parts.append(Lists.of([tokenizer.encode(word, add_special_tokens=False).ids for word in group]))
+        return joined(parts),
 
-def split_words(text: str) -> list[str]:
-    return text.replace("\n", " ").split(" ")
+    return WordBook(lambda text: AFTER_WORD.sub(r" \g<0>", text.replace("\n", " ")).split(" "), encode)
 
 
 def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
@@ -86,11 +103,11 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACI
     The ranks hold for one reading of the documents only, so the pieces must be written before use.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(capacity + 1, np.int64)
+        book, seen = word_book(tokenizer_file), np.zeros(capacity + 1, np.int64)
         for batch in by_size(batches):
             texts = [text or "" for text in batch["text"].to_pylist()]
-            _, spelled, (encoded,) = encode_words(texts, split_words, encoder(tokenizer_file))
-            ids = encoded.take(spelled.values)
+            spelled = book.spell(texts)
+            ids = book.ids[0].take(spelled.values)
             ends = ids.offsets[spelled.offsets[1:]]
             values = np.insert(ids.values, ends, END).astype("<u4")
             ends = ends + np.arange(1, len(ends) + 1)

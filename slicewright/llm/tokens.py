@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import chain, count
+from itertools import chain, count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+BOOK_WORDS = 1 << 19
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")  # the single spaces that separate two words
 
 
@@ -57,10 +58,31 @@ class Lists(NamedTuple):
         return Lists(self.values[places], offsets)
 
 
-def encode_words(texts: list[str], split: Callable[[str], list[str]], *encoders: Callable[[list[str]], list[list[int]]]
-                 ) -> tuple[list[str], Lists, list[Lists]]:
-    """The distinct words of the texts, each text's words by number, and each word's ids by every encoder."""
-    numbers = defaultdict(count().__next__)
-    spelled = Lists.of([[numbers[word] for word in split(text)] for text in texts])
-    words = list(numbers)
-    return words, spelled, [Lists.of(encode(words)) for encode in encoders]
+def joined(parts: list[Lists]) -> Lists:
+    """The lists of all parts in turn."""
+    sizes = np.concatenate([np.zeros(0, np.int64), *(part.sizes() for part in parts)])
+    return Lists(np.concatenate([np.zeros(0, np.int64), *(part.values for part in parts)]), np.concatenate([[0], np.cumsum(sizes)]))
+
+
+class WordBook:
+    """The words met so far and their ids, so that each is encoded once.
+
+    ``split`` divides a text into words whose ids don't depend on each other, and
+    ``encode`` gives the ids of a list of words, by one tokenizer or several.  The book
+    starts anew when it holds over ``most`` words.
+    """
+
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], tuple[Lists, ...]], most: int = BOOK_WORDS):
+        self.split, self.encode, self.most = split, encode, most
+        self.numbers: dict[str, int] = defaultdict(count().__next__)
+        self.ids = encode([])
+
+    def spell(self, texts: list[str]) -> Lists:
+        """The numbers of each text's words, which are places in ``ids``."""
+        if len(self.numbers) > self.most:
+            self.__init__(self.split, self.encode, self.most)
+        known = len(self.numbers)
+        spelled = Lists.of([[self.numbers[word] for word in self.split(text)] for text in texts])
+        new = list(islice(self.numbers, known, None))
+        self.ids = tuple(joined([old, ids]) for old, ids in zip(self.ids, self.encode(new), strict=True))
+        return spelled
