@@ -26,6 +26,7 @@ from slicewright.llm.tables import read_table, written
 from slicewright.llm.tokens import BETWEEN_WORDS, Lists, WordBook, by_size
 
 STRETCH = 64  # words that one pair of pointers walks over
+SLICE_BYTES = 1 << 20  # of text that is aligned at once
 PAIR = 1 << 32  # a pair of ids is one number: the first times this, plus the second
 
 
@@ -147,7 +148,7 @@ def align(documents: DataFrame, byte_level_file: str, pieces_file: str, doc_id:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies, book = (byte_level(byte_level_file), pieces(pieces_file)), word_book(byte_level_file, pieces_file)
-        for batch in by_size(batches):
+        for batch in by_size(batches, limit=SLICE_BYTES):
             spelled = book.spell([value or "" for value in batch["text"].to_pylist()])
             changed = np.concatenate([[0], np.cumsum(book.ids[0].sizes()[spelled.values] == 0)])[spelled.offsets]
             sizes = np.where(np.diff(changed) > 0, 0, spelled.sizes())

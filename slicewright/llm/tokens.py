@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
-BOOK_WORDS = 1 << 19
+BOOK_WORDS = 1 << 18
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")  # the single spaces that separate two words
 
 
