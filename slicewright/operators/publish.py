@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewright.functions.flags import BATCH, FULL, MODES, PURGE
+from slicewright.sources.catalog import CatalogTable
 from slicewright.sources.filetable import FileTable, escape_partition_value
 
 TOMBSTONE = "1"
@@ -146,7 +147,7 @@ def publish_impact(source: DataFrame, target: DataFrame, slice_value: str, batch
                                        "rows_after"]])
 
 
-def publish_to_table(table: FileTable, slice_rows: DataFrame, mode: str, slice_value: str,
+def publish_to_table(table: FileTable | CatalogTable, slice_rows: DataFrame, mode: str, slice_value: str,
                      batch: str | None, count_rows: bool = True) -> int | None:
     """Publish the projected slice rows to ``table`` in ``mode``; returns the
     number of rows inserted (an exact count, or None with ``count_rows`` off).
@@ -169,32 +170,22 @@ def publish_to_table(table: FileTable, slice_rows: DataFrame, mode: str, slice_v
     elif mode == BATCH:
         table.replace(incoming, slice_value, [batch])
     else:
-        current = filter_slice(table.read(), slice_value, sc)
-        tomb_batches = [r[0] for r in current.where(F.col("del_flg") == F.lit(TOMBSTONE))
-                        .select(bc).distinct().collect()]
+        tomb_batches = [r[0] for r in table.read_scope(slice_value)
+                        .where(F.col("del_flg") == F.lit(TOMBSTONE)).select(bc).distinct().collect()]
         scope = sorted(set(tomb_batches) | {batch}, key=lambda x: (x is not None, x or ""))
-        named = [b for b in scope if b is not None]
-        in_scope = F.col(bc).isin(*named) if named else F.lit(False)
-        if None in scope:
-            in_scope = in_scope | F.col(bc).isNull()
-        kept = delete_where(current.where(in_scope),
+        kept = delete_where(table.read_scope(slice_value, scope),
                             delete_predicate(PURGE, slice_value, batch, sc, bc))
         table.replace(kept.unionByName(incoming), slice_value, scope)
     return incoming.count() if count_rows else None
 
 
-def append_to_table(table: FileTable, rows: DataFrame) -> None:
-    """Append rows to a target without removing anything."""
-    table.append(rows)
-
-
 @dataclass(frozen=True)
 class PublishReport:
     publish_count: int   # source rows of the slice, every batch
     rows_written: int    # rows inserted into the target
 
 
-def publish_slice(spark: SparkSession, source: DataFrame, table: FileTable, select_list: str,
+def publish_slice(spark: SparkSession, source: DataFrame, table: FileTable | CatalogTable, select_list: str,
                   mode: str, slice_value: str, batch: str | None) -> PublishReport:
     """Project a slice of ``source`` with a rule's select list, check its
     scope columns, count it and publish it to ``table``.
@@ -233,11 +224,12 @@ def backfill_batches(table: FileTable, slice_rows: DataFrame, slice_value: str,
     so the result does not depend on batch order and a repeat changes
     nothing.  Returns the rows inserted.
     """
-    sc, bc = table.slice_col, table.batch_col
+    bc = table.batch_col
     in_range = _batch_in_range(bc, first, last)
     incoming = slice_rows.where(in_range)
     table.ensure(slice_rows.schema)
-    old = [r[0] for r in filter_slice(table.read(), slice_value, sc).where(in_range)
+    table.recover()  # the batches of an interrupted load count too
+    old = [r[0] for r in table.read_scope(slice_value).where(in_range)
            .select(bc).distinct().collect()]
     new = [r[0] for r in incoming.select(bc).distinct().collect()]
     table.replace(incoming, slice_value, sorted(set(old) | set(new)))

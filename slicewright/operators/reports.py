@@ -183,7 +183,9 @@ def target_key_versions(target: DataFrame, key: str = "claim_line_id") -> DataFr
     Rows are told apart by a digest of all their columns, so whole rows are
     never shuffled.  Rows without a key are left out.
     """
-    digest = F.sha2(F.to_json(F.struct(*target.columns), {"ignoreNullFields": "false"}), 256)
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    digest = F.sha2(F.to_json(F.struct(*target.columns), {
+        "ignoreNullFields": "false", "timestampFormat": micros, "timestampNTZFormat": micros}), 256)
     versions = (target.where(F.col(key).isNotNull()).groupBy(key, "batch_id", digest.alias("_row"))
                 .agg(F.count(F.lit(1)).alias("_n"),
                      _count_if(F.col("del_flg") == F.lit("1")).alias("_tombstones")))

@@ -15,6 +15,7 @@ from slicewright.functions.flags import BATCH, FULL, PURGE
 from slicewright.operators import publish, reports
 from slicewright.plans.spec import DEFAULT_BATCH_RANGE, DEFAULT_RUN, DEFAULT_SLICE
 from slicewright.session import new_run_folder
+from slicewright.sources.catalog import CatalogTable
 from slicewright.sources.filetable import FileTable
 from slicewright.sources.folder import TableFolder
 
@@ -180,6 +181,16 @@ def _seeded_target(spark: SparkSession, t: TableFolder, name: str, label: str) -
     return table
 
 
+def catalog_target(spark: SparkSession, t: TableFolder, name: str, label: str) -> CatalogTable:
+    """The folder's table as a new table of the session catalog, in a schema of its own."""
+    folder = new_run_folder(spark, label)
+    schema = f"{label}_{folder.rsplit('-', 1)[1]}"
+    spark.sql(f"CREATE DATABASE `{schema}` LOCATION '{folder}/{schema}'")
+    table = CatalogTable(spark, f"{schema}.{name}", location=f"{folder}/target")
+    table.create(t.read(name))
+    return table
+
+
 def _publish_job(spark: SparkSession, tables_dir: str, source: str, target: str, mode: str,
                  label: str) -> DataFrame:
     t = TableFolder(spark, tables_dir)
@@ -227,11 +238,13 @@ def publish_purge_members_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def sink_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the current batch's published claim lines to the warehouse table."""
+    """Append the current batch's published claim lines to the warehouse table.
+
+    The append is named for its batch, so repeating it after a stop adds nothing.
+    """
     t = TableFolder(spark, tables_dir)
-    table = _seeded_target(spark, t, "wh_claim_lines", "sink_append")
-    publish.append_to_table(
-        table, publish.filter_batch(t.read("pub_claim_lines"), DEFAULT_RUN.batch))
+    table = catalog_target(spark, t, "wh_claim_lines", "sink_append")
+    table.append(publish.filter_batch(t.read("pub_claim_lines"), DEFAULT_RUN.batch), f"batch-{DEFAULT_RUN.batch}")
     return table.read()
 
 

@@ -68,7 +68,16 @@ def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
     return df.hint("rebalance", *cols)
 
 
-def _token() -> str:
+def aligned(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
+    """The rows with the columns of ``schema`` in its order and types."""
+    missing = [name for name in schema.names if name not in df.columns]
+    extra = [name for name in df.columns if name not in schema.names]
+    if missing or extra:
+        raise ValueError(f"rows do not match table {table}: missing {missing}, unexpected {extra}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+
+
+def new_token() -> str:
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     return f"{now}-{uuid.uuid4().hex[:10]}"
 
@@ -150,6 +159,14 @@ class FileTable:
               .parquet(self.path))
         return df.select(*schema.names)
 
+    def read_scope(self, slice_value: str, batches: list[str | None] | None = None) -> DataFrame:
+        """The rows of a slice, or of some batches of it; only their folders are read."""
+        rows = self.read().where(F.col(self.slice_col) == F.lit(slice_value))
+        if batches is None:
+            return rows
+        named = F.col(self.batch_col).isin([batch for batch in batches if batch is not None])
+        return rows.where(named | F.col(self.batch_col).isNull() if None in batches else named)
+
     def create(self, df: DataFrame) -> None:
         """Write a new table; fails if the table already exists.
 
@@ -163,19 +180,10 @@ class FileTable:
          .partitionBy(self.slice_col, self.batch_col).parquet(self.path))
         self._write_schema(df.schema)
 
-    def _aligned(self, df: DataFrame) -> DataFrame:
-        schema = self.schema()
-        missing = [f.name for f in schema if f.name not in df.columns]
-        extra = [c for c in df.columns if c not in schema.names]
-        if missing or extra:
-            raise ValueError(f"rows do not match table {self.path}: missing {missing}, "
-                             f"unexpected {extra}")
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
-
     def append(self, df: DataFrame) -> None:
         self._materialize()
         self.ensure(df.schema)
-        (rebalanced(self._aligned(df), self.slice_col, self.batch_col).write.mode("append")
+        (rebalanced(aligned(df, self.schema(), self.path), self.slice_col, self.batch_col).write.mode("append")
          .partitionBy(self.slice_col, self.batch_col).parquet(self.path))
 
     # ------------------------------------------------------------ replacement
@@ -190,11 +198,11 @@ class FileTable:
             raise ValueError("a NULL slice cannot be replaced")
         self._materialize()
         self.recover()
-        stage = f"{self._staging_root}/{_token()}"
+        stage = f"{self._staging_root}/{new_token()}"
         scope = {"slice": slice_value, "batches": None if batches is None else list(batches)}
         self.fs.write_text(f"{stage}/scope.json", json.dumps(scope))
         data_cols = [c for c in self.schema().names if c != self.slice_col]
-        (rebalanced(self._aligned(new_rows).select(*data_cols), self.batch_col)
+        (rebalanced(aligned(new_rows, self.schema(), self.path).select(*data_cols), self.batch_col)
          .write.mode("errorifexists").partitionBy(self.batch_col).parquet(f"{stage}/data"))
         self._promote(stage, scope)
         self.fs.write_text(f"{stage}/_PROMOTED", "")
