@@ -10,7 +10,6 @@ share decides.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewright.llm.tables import read_table
+from slicewright.llm.tokens import by_size
 from slicewright.llm.words import BASE, PIECE, PUNCTUATION, mix
 
 GRAM = 4  # bytes
@@ -30,7 +30,6 @@ TEXTS_PER_LANGUAGE = 2_000  # about as many are learned from
 MIN_TEXTS = 2  # a sequence belongs to a language if so many of its texts hold it
 MIN_SHARE = 0.2
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 class LanguageFilter(NamedTuple):
@@ -160,7 +159,7 @@ def identify(documents: DataFrame, known: LanguageFilter, text: str = "text") ->
     schema = documents.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("lang_score"), F.lit(None).cast("double").alias("lang_share")).schema
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, text):
             column = batch.column(batch.schema.get_field_index(text))
             if not shared.value.languages:
                 nothing = [pa.array([UNKNOWN] * len(batch), pa.string()), pa.array(np.zeros(len(batch))), pa.nulls(len(batch), pa.float64())]
@@ -169,8 +168,7 @@ def identify(documents: DataFrame, known: LanguageFilter, text: str = "text") ->
             total, share = shares(column, shared.value)
             best = share.argmax(axis=0)
             top, of_all = share.max(axis=0), share.sum(axis=0)
-            plain = pc.fill_null(pc.match_substring_regex(column, "[A-Za-z]"), False).to_numpy(zero_copy_only=False)
-            lettered = plain | np.array([not p and bool(LETTER.search(column[i].as_py() or "")) for i, p in enumerate(plain)], bool)
+            lettered = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             score = np.where(lettered, np.where(of_all > 0, top / np.maximum(of_all, 1e-9), 1 / len(share)), 0.0)
             names = [shared.value.languages[i] if known else UNKNOWN for i, known in zip(best, lettered, strict=True)]
             yield pa.RecordBatch.from_arrays(

@@ -24,6 +24,12 @@ def test_undecided_and_odd_texts(spark):
     assert rows[8].lang_share > 0.99 and rows[5].lang_share is None
 
 
+def test_digits_of_any_kind_are_no_letters(spark):
+    texts = ["10²", "½ 3/4", "٣٤", "Ⅷ", "é"]
+    rows = language.identify(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), small(spark)).orderBy("doc_id").collect()
+    assert [r.lang_pred == "und" for r in rows] == [True] * 4 + [False]
+
+
 def test_rejected_documents_go(spark):
     rows = [(1, "abcd bcda", None), (2, "77", "one"), (3, None, "one"), (4, "qqqqwwww" * 5, "two"), (5, "fghé", "two"), (5, "fghé", "two")]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
