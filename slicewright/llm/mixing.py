@@ -1,11 +1,11 @@
 """Mixing documents to target weights of domains they belong to in part.
 
 Labels name the domain of some documents.  One classifier per domain, learned
-from them, gives every document a posterior over the domains.  Least squares then
-fits a rate per document, nonnegative, so that the expected tokens of each domain
-come near its target and the rates stay near 1.  The best rates depend only on the
-document's posterior and one price per domain; so Newton's method looks for the
-prices, and each pass over the documents computes the rates anew from them.
+from them, gives every document a posterior over the domains.  Projected gradients
+then fit a rate per document, nonnegative, so that the expected tokens of each domain
+come near its target in the least squares.  The rates start from 1.  A step moves each
+of them by what its domains miss, so the steps are a few numbers, and each pass over the
+documents computes the rates anew from them.
 """
 
 from __future__ import annotations
@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from slicewright.llm import quality
 from slicewright.llm.tables import read_table, written
+from slicewright.llm.tokens import by_size
 from slicewright.llm.words import hash_words
 
 # Of the tokens that each domain has, the share that the mix should have.
 TARGETS = {"good": 1.0, "poor": 0.25, "toxic": 0.0}
 STEPS = 60  # passes over the documents, at most
-CLOSE = 0.001  # how far a domain may be off for a price of 1, as a share of its own tokens
+CLOSE = 0.001  # how far a domain may be off its target, as a share of its own tokens
 
 
 def fit_domains(labelled: DataFrame, domains: list[str], text: str = "text", domain: str = "domain") -> list[quality.FactorisationMachine]:
@@ -39,9 +40,7 @@ def posteriors(documents: DataFrame, models: list[quality.FactorisationMachine],
     documents = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in by_size(batches):
             inputs = quality.inputs_of(batch["text"])
             scores = np.stack([model.score(inputs) for model in shared.value], axis=1) + 1e-9
             scores /= scores.sum(axis=1, keepdims=True)
@@ -53,53 +52,36 @@ def posteriors(documents: DataFrame, models: list[quality.FactorisationMachine],
     return documents.mapInArrow(classify, f"doc_id {kind}, tokens long, posterior array<double>")
 
 
-def rate(prices: np.ndarray, most: float = math.inf) -> F.Column:
-    """The rate at these prices: 1 less each domain's price by its part of the document, from 0 to ``most``."""
-    return F.least(F.lit(float(most)), F.greatest(F.lit(0.0), _free_rate(prices)))
-
-
-def _free_rate(prices: np.ndarray) -> F.Column:
-    return F.lit(1.0) - sum((F.col("posterior")[d] * float(price) for d, price in enumerate(prices)), F.lit(0.0))
+def rate(steps: list[np.ndarray], most: float = math.inf) -> F.Column:
+    """The rate after these steps from 1; each takes off its part for every domain and keeps the rate from 0 to ``most``."""
+    if not steps:
+        return F.lit(min(1.0, most))
+    moves = F.array(*(F.array(*(F.lit(float(part)) for part in step)) for step in steps))
+    off = lambda step: F.aggregate(F.zip_with("posterior", step, lambda p, part: p * part), F.lit(0.0), lambda total, x: total + x)
+    return F.aggregate(moves, F.lit(min(1.0, most)), lambda now, step: F.least(F.lit(float(most)), F.greatest(F.lit(0.0), now - off(step))))
 
 
 def fit_rates(classified: DataFrame, targets: list[float], max_steps: int = STEPS, most: float = math.inf) -> F.Column:
     """The rate with which each domain's expected tokens are ``targets`` times what they are now.
 
-    Each domain is measured by its own tokens, so small ones come as near to their
-    targets as large ones.  No rate is over ``most``.  Where the targets contradict
-    each other, the rates are a compromise.  Without tokens every rate is 1.
+    Projected gradients find the rates from 0 to ``most`` with the least squares of what
+    the domains miss.  The square of a domain is divided by its own tokens, so small
+    domains come as near to their targets as large ones, and so a step may have the
+    gradient's full length.  Every step is one pass over the documents, which only sums
+    up.  Where the targets contradict each other, the rates are a compromise.  Without
+    tokens every rate is 1.
     """
-    n = len(targets)
-    part = lambda d: F.col("posterior")[d] * F.col("tokens")
-    first = classified.agg(F.sum("tokens"), *(F.sum(part(d)) for d in range(n))).first()
-    if not first[0]:
+    tokens = lambda kept: [F.sum(F.col("posterior")[d] * F.col("tokens") * kept) for d in range(len(targets))]
+    size = np.array([x or 0.0 for x in classified.agg(*tokens(F.lit(1.0))).first()])
+    if not size.any():
         return F.lit(1.0)
-    size = np.maximum(np.array(first[1:]) / first[0], 1e-12)
-    wanted = size * np.array(targets)
-
-    def look(prices: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """The convex function that the prices minimise, its slope and its curvature."""
-        free, kept = _free_rate(prices), rate(prices, most)
-        moves = F.when((free > 0) & (free <= most), F.lit(1.0)).otherwise(0.0)
-        sums = classified.agg(F.sum(F.col("tokens") * kept * (free - kept / 2)), *(F.sum(part(d) * kept) for d in range(n)),
-                              *(F.sum(part(i) * F.col("posterior")[j] * moves) for i in range(n) for j in range(n))).first()
-        sums = np.array(sums, float) / first[0]
-        return (sums[0] + wanted @ prices + CLOSE / 2 * size @ prices ** 2, wanted + CLOSE * size * prices - sums[1:n + 1],
-                sums[n + 1:].reshape(n, n) + CLOSE * np.diag(size))
-
-    prices = np.zeros(n)
-    value, slope, curve = look(prices)
-    step = -np.linalg.solve(curve, slope)
-    for _ in range(max_steps):
-        if (np.abs(slope) < CLOSE / 10 * size).all():
+    steps: list[np.ndarray] = []
+    while len(steps) < max_steps:
+        missed = np.array(classified.agg(*tokens(rate(steps, most))).first()) / np.maximum(size, 1e-12 * size.sum()) - targets
+        if (np.abs(missed) < CLOSE).all() or len(steps) > 1 and np.abs(missed - steps[-1]).max() < CLOSE / 100:
             break
-        new = look(prices + step)
-        if new[0] > value + 1e-4 * slope @ step + 1e-13:
-            step = step / 2
-            continue
-        prices, (value, slope, curve) = prices + step, new
-        step = -np.linalg.solve(curve, slope)
-    return rate(prices, most)
+        steps.append(missed)
+    return rate(steps, most)
 
 
 def labelled_domains(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -30,6 +30,21 @@ def test_small_domains_reach_their_targets(spark):
     assert max(rates[1989:1999]) < 0.01 and min(rates[:1989]) > 0.9
 
 
+def test_contradicting_targets_get_the_least_squares(spark):
+    """A plain solver with many short steps, which keeps every rate."""
+    draw = np.random.default_rng(8)
+    parts, tokens = draw.dirichlet([1, 1, 1], 60), draw.integers(1, 90, 60)
+    targets, size = np.array([0.0, 2.5, 0.1]), (parts * tokens[:, None]).sum(axis=0)
+    rates = np.ones(60)
+    for _ in range(20_000):
+        missed = (parts * (tokens * rates)[:, None]).sum(axis=0) / size - targets
+        rates = np.clip(rates - 0.3 * parts @ missed, 0, 1.5)
+    table = spark.createDataFrame([(int(n), p.tolist()) for n, p in zip(tokens, parts, strict=True)], "tokens long, posterior array<double>").coalesce(1)
+    rows = table.withColumn("rate", mixing.fit_rates(table, targets.tolist(), most=1.5)).collect()
+    found = sum(np.array(r.posterior) * r.tokens * r.rate for r in rows) / size - targets
+    assert (size * found ** 2).sum() < 1.01 * (size * missed ** 2).sum() and np.abs(missed).max() > 0.1
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame([(1, None), (1, ""), (None, "a b"), (2, "bad bad")], "doc_id long, text string")
     labelled = spark.createDataFrame([("fine words", "good"), ("bad", "toxic"), (None, "poor"), ("x", None)], "text string, domain string")
