@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slicewright.llm.tables import read_table, written
+from slicewright.llm.tokens import by_size
 from slicewright.llm.words import Words, hash_words, windows
 
 WINDOW = 10
@@ -207,7 +209,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, doc_id: str = "doc_id", t
 
 def _finder(automaton, keep_text: bool):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches):
             words = hash_words(batch["text"])
             spans, items = [], []
             for i, (hit, names) in enumerate(automaton.value.search_all(words)):
@@ -242,56 +244,73 @@ def remove_leaks(documents: DataFrame, items: DataFrame, text: str = "text", n_c
 
     A document of which more than ``max_coverage`` of the words are hit goes as
     a whole.  An item of fewer than ``min_cut`` words is never cut out; it only
-    counts where it alone makes up so much of a document.  Cutting goes on until nothing is hit, since the words around a cut
-    become neighbours.  ``n_chars``, if there is such a column, follows the text.
-    Documents without hits, empty and null texts included, stay as they are.
+    counts where it alone makes up so much of a document.  All items are found before
+    anything is cut, in however many blocks they come.  Cutting goes on until nothing is
+    hit, since the words around a cut become neighbours.  ``n_chars``, if there is such a
+    column, follows the text.  Documents without hits, empty and null texts included,
+    stay as they are.  Input columns named ``_spans`` or ``_cut`` are left out of the result.
     """
-    for number, block in enumerate(item_blocks(items, text=text, block_bytes=block_bytes)):
-        if number:
-            documents = written(documents, "cleaned")
-        automaton = documents.sparkSession.sparkContext.broadcast(PassageAutomaton(block, window))
-        documents = documents.mapInArrow(_cleaner(automaton, text, n_chars, max_coverage, min_cut), documents.schema)
-    return documents
-
-
-def _cleaner(automaton, text: str, n_chars: str, max_coverage: float, min_cut: int):
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.schema.get_field_index(text)
-            words = hash_words(batch.column(at))
-            keep, new = np.ones(len(batch), bool), {}
+    columns = [name for name in documents.columns if name not in ("_spans", "_cut")]
+    left, clean = documents.select(*columns, F.lit(None).cast(SPANS).alias("_spans"), F.lit(False).alias("_cut")), []
+    while True:
+        blocks, number = item_blocks(items, text=text, block_bytes=block_bytes), 0
+        for number, block in enumerate(blocks, 1):
+            if number > 1:
+                left = written(left, "leaks")
+            automaton = documents.sparkSession.sparkContext.broadcast(PassageAutomaton(block, window))
+            left = left.mapInArrow(_marker(automaton, text, max_coverage, min_cut), left.schema)
+        left = left.mapInArrow(_cutter(text, n_chars, max_coverage), left.schema)
+        left = written(left, "cleaned")
+        clean.append(left.where("not _cut").select(columns))
+        left = left.where("_cut")
+        if left.isEmpty():
+            return reduce(DataFrame.union, clean)
+
+
+def _marker(automaton, text: str, max_coverage: float, min_cut: int):
+    """Adds the hit spans to ``_spans``; of a text that was cut before, only those of items that are cut out."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, text):
+            words = hash_words(batch[text])
             most = np.floor(max_coverage * np.diff(words.offsets)).astype(np.int64) + 1
-            for i, (spans, _) in enumerate(automaton.value.search_all(words, np.minimum(most, min_cut))):
-                if spans:
-                    hit = sum(last - first + 1 for first, last in spans)
-                    keep[i] = hit <= max_coverage * (words.offsets[i + 1] - words.offsets[i])
-                    new[i] = _without(batch.column(at)[i].as_py(), spans, automaton.value, min_cut) if keep[i] else None
-            if new:
-                texts = batch.column(at).to_pylist()
-                for i, value in new.items():
-                    texts[i] = value
-                batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
-                size = batch.schema.get_field_index(n_chars)
-                if size >= 0:
-                    sizes = batch.column(size).to_pylist()
-                    for i, value in new.items():
-                        sizes[i] = len(value or "")
-                    batch = batch.set_column(size, batch.schema.field(size), pa.array(sizes, batch.schema.field(size).type))
-                batch = batch.filter(pa.array(keep))
-            yield batch
-    return clean
-
-
-def _without(text: str, spans: list[list[int]], automaton: PassageAutomaton, min_cut: int) -> str:
-    while spans:
-        places = [m.span() for m in WORD.finditer(text)]
-        kept, at = [], 0
-        for first, last in spans:
-            kept.append(text[at:places[first][0]])
-            at = places[last][1]
-        text = "".join([*kept, text[at:]])
-        spans = next(automaton.search_all(hash_words(pa.array([text])), np.array([min_cut])))[0]
-    return text
+            least = np.where(batch["_cut"].to_numpy(zero_copy_only=False), min_cut, np.minimum(most, min_cut))
+            found = [merged((old or []) + spans) if spans else old for old, (spans, _) in
+                     zip(batch["_spans"].to_pylist(), automaton.value.search_all(words, least), strict=True)]
+            yield _with(batch, {"_spans": found})
+    return mark
+
+
+def _cutter(text: str, n_chars: str, max_coverage: float):
+    """Cuts ``_spans`` out and sets ``_cut`` where there were some; leaves out whole documents that are hit too much."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, text):
+            spans, texts, again = batch["_spans"].to_pylist(), batch[text].to_pylist(), batch["_cut"].to_pylist()
+            keep = np.ones(len(batch), bool)
+            sizes = batch[n_chars].to_pylist() if n_chars in batch.schema.names else None
+            for i, hit in enumerate(spans):
+                if hit:
+                    places = [m.span() for m in WORD.finditer(texts[i])]
+                    keep[i] = again[i] or sum(last - first + 1 for first, last in hit) <= max_coverage * len(places)
+                    texts[i] = _without(texts[i], hit, places)
+                    if sizes:
+                        sizes[i] = len(texts[i])
+            new = {text: texts, "_spans": [None] * len(batch), "_cut": [bool(hit) for hit in spans]} | ({n_chars: sizes} if sizes else {})
+            yield (_with(batch, new) if any(spans) else _with(batch, {"_cut": new["_cut"]})).filter(pa.array(keep))
+    return cut
+
+
+def _with(batch: pa.RecordBatch, columns: dict[str, list]) -> pa.RecordBatch:
+    """The batch with new values in some of its columns."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array(columns[field.name], field.type) if field.name in columns else batch[field.name] for field in batch.schema], schema=batch.schema)
+
+
+def _without(text: str, spans: list[list[int]], places: list[tuple[int, int]]) -> str:
+    kept, at = [], 0
+    for first, last in spans:
+        kept.append(text[at:places[first][0]])
+        at = places[last][1]
+    return "".join([*kept, text[at:]])
 
 
 def contamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:

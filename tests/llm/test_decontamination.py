@@ -8,6 +8,8 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from slicewright.llm import decontamination as d
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -71,6 +73,18 @@ def test_cleaned_documents(spark):
     assert rows[5].text == "here  there and so on"
 
 
+def test_the_division_of_the_items_changes_nothing(spark):
+    """Made-up documents: one nearly all of two items, and one in which a cut brings parts of another item together."""
+    first, second = (" ".join(f"{name}{i}" for i in range(20)) for name in "ab")
+    docs = [(1, f"{first} own words here {second}", 9), (2, "b0 b1 b2 b3 b4 b5 b6 " + first + " " + " ".join(f"b{i}" for i in range(7, 20)) + " more " * 80, 9),
+            (3, "clean", 5), (4, None, None), (5, "", 0)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, n_chars long").withColumn("_cut", F.lit("old"))
+    items = spark.createDataFrame([(1, first), (2, second)], "item_id long, text string")
+    results = [sorted(map(tuple, d.remove_leaks(table, items, block_bytes=size).collect())) for size in (1_000_000, 100, 10)]
+    assert results[0] == results[1] == results[2] and [r[0] for r in results[0]] == [2, 3, 4, 5]
+    assert "a5" not in results[0][0][1] and "b9" not in results[0][0][1] and results[0][0][2] == len(results[0][0][1])
+
+
 def test_short_items_leave_clean_texts_alone(spark):
     items = ["Yes", "New York", "one two three four five six seven eight"]
     docs = ["Yes, they moved to New York in May, and yes, they stayed.", "New York!", "yes no", "Yes", "New York is big",
