@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20  # of text that a task works on at once
 BOOK_WORDS = 1 << 18
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")  # the single spaces that separate two words
 
