@@ -54,11 +54,11 @@ def posteriors(documents: DataFrame, models: list[quality.FactorisationMachine],
 
 def rate(steps: list[np.ndarray], most: float = math.inf) -> F.Column:
     """The rate after these steps from 1; each takes off its part for every domain and keeps the rate from 0 to ``most``."""
-    if not steps:
-        return F.lit(min(1.0, most))
-    moves = F.array(*(F.array(*(F.lit(float(part)) for part in step)) for step in steps))
-    off = lambda step: F.aggregate(F.zip_with("posterior", step, lambda p, part: p * part), F.lit(0.0), lambda total, x: total + x)
-    return F.aggregate(moves, F.lit(min(1.0, most)), lambda now, step: F.least(F.lit(float(most)), F.greatest(F.lit(0.0), now - off(step))))
+    now = F.lit(min(1.0, most))
+    for step in steps:
+        off = sum((F.col("posterior")[d] * float(part) for d, part in enumerate(step)), F.lit(0.0))
+        now = F.least(F.lit(float(most)), F.greatest(F.lit(0.0), now - off))
+    return now
 
 
 def fit_rates(classified: DataFrame, targets: list[float], max_steps: int = STEPS, most: float = math.inf) -> F.Column:
@@ -71,14 +71,17 @@ def fit_rates(classified: DataFrame, targets: list[float], max_steps: int = STEP
     up.  Where the targets contradict each other, the rates are a compromise.  Without
     tokens every rate is 1.
     """
-    tokens = lambda kept: [F.sum(F.col("posterior")[d] * F.col("tokens") * kept) for d in range(len(targets))]
-    size = np.array([x or 0.0 for x in classified.agg(*tokens(F.lit(1.0))).first()])
+    def tokens(steps: list[np.ndarray]) -> np.ndarray:
+        kept = classified.select("posterior", (F.col("tokens") * rate(steps, most)).alias("kept"))
+        return np.array([x or 0.0 for x in kept.agg(*(F.sum(F.col("posterior")[d] * F.col("kept")) for d in range(len(targets)))).first()])
+
+    size = tokens([]) / min(1.0, most)
     if not size.any():
         return F.lit(1.0)
     steps: list[np.ndarray] = []
     while len(steps) < max_steps:
-        missed = np.array(classified.agg(*tokens(rate(steps, most))).first()) / np.maximum(size, 1e-12 * size.sum()) - targets
-        if (np.abs(missed) < CLOSE).all() or len(steps) > 1 and np.abs(missed - steps[-1]).max() < CLOSE / 100:
+        missed = tokens(steps) / np.maximum(size, 1e-12 * size.sum()) - targets
+        if (np.abs(missed) < CLOSE).all() or len(steps) > 1 and np.abs(missed - steps[-1]).max() < CLOSE / 2:
             break
         steps.append(missed)
     return rate(steps, most)
