@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
 
 import pytest
 
 from slicewright.__main__ import main
+from slicewright.operators import publish, reports
 from slicewright.plans.runs import BatchRun, _error_text
 from slicewright.sources.filetable import FileTable
 from slicewright.sources.keyed import KeyedTable
@@ -69,3 +71,24 @@ def test_upsert_that_stops_while_buckets_are_replaced(spark, tmp_path, monkeypat
 
 def test_error_texts_are_whole():
     assert _error_text(ValueError("first line\ncause")) == "first line\ncause"
+
+
+def test_backfill_after_a_load_that_stopped_half_way(spark, tmp_path, monkeypatch):
+    """The stopped load brought a batch of the range that no longer is published."""
+    schema = "v int, data_src_nm string, batch_id string"
+    table = FileTable(spark, str(tmp_path / "t"))
+    table.create(spark.createDataFrame([(1, "east", "1")], schema))
+    with monkeypatch.context() as patch:
+        patch.setattr(FileTable, "_promote", lambda self, stage, scope: (_ for _ in ()).throw(Stopped))
+        with pytest.raises(Stopped):
+            table.replace(spark.createDataFrame([(2, "east", "2"), (3, "east", "9")], schema), "east")
+    publish.backfill_batches(table, spark.createDataFrame([(4, "east", "1")], schema), "east", "1", "3")
+    assert sorted(map(tuple, table.read().collect())) == [(3, "east", "9"), (4, "east", "1")]
+
+
+def test_rows_a_microsecond_apart_are_no_repeats(spark):
+    at = dt.datetime(2026, 1, 28, 5, 0, 0, 1000)
+    rows = [(1, "b", "0", at), (1, "b", "0", at + dt.timedelta(microseconds=1)), (2, "b", "0", at), (2, "b", "0", at)]
+    for kind in ("timestamp", "timestamp_ntz"):
+        table = spark.createDataFrame(rows, f"claim_line_id long, batch_id string, del_flg string, published_at {kind}")
+        assert {r.claim_line_id: r.exact_repeats for r in reports.target_key_versions(table).collect()} == {1: 0, 2: 1}
