@@ -13,7 +13,8 @@ ends in between, the next write to the table finishes the change.  The entry als
 that an append was made, so one that is repeated adds nothing.
 
 Files of replaced partitions stay where they are, since readers may still use them;
-``stale_folders`` lists those that no partition needs.  One writer per table is assumed.
+``stale_folders`` lists those that no partition needs.  As long as they are there, a slice
+can be put back to what it held before a load (``restore``).  One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -162,16 +163,68 @@ class CatalogTable:
 
     def _change(self, rows: DataFrame, token: str, old: list[Partition], replaced: Callable[[Partition], bool] | None = None) -> None:
         """Write the rows, then put their partitions in place of ``old`` ones, and of those ``replaced`` in the same batches."""
-        folder = f"version-{new_token()}"
-        rebalanced(rows, *KEYS).write.mode("errorifexists").partitionBy(*KEYS).parquet(f"{self.location()}/{folder}")
+        time = new_token()
+        folder = f"{self.location()}/version-{time}"
+        rebalanced(rows, *KEYS).write.mode("errorifexists").partitionBy(*KEYS).parquet(folder)
+        new = self._written(folder)
         if replaced:
-            batches = {part[:2] for part in self._written(f"{self.location()}/{folder}")}
+            batches = {part[:2] for part in new}
             old = [part for part in self.partitions() if part[:2] in batches and replaced(part)]
-        change = {"folder": folder, "old": old}
+        self._commit(token, time, new, old)
+
+    def _commit(self, token: str, time: str, new: dict[Partition, str], old: list[Partition]) -> None:
+        """Note a change with the partitions that it replaces, then make it."""
+        touched = {part[0] for part in [*new, *old]}
+        there = {part: path for key in touched for part, path in self.locations(key).items()}
+        before = {part: there[part] for part in [*new, *old] if part in there}
+        change = {"time": time, "new": list(new.items()), "before": list(before.items())}
         self.fs.write_text(f"{self._journal}/{token}/change.json", json.dumps(change))
         self._switch(change)
         self.fs.write_text(f"{self._journal}/{token}/DONE", "")
 
+    # ---------------------------------------------------------------- history
+    def _changes(self, slice_value: str | None) -> list[tuple[str, dict, dict]]:
+        """Load, new and former partitions of every change of a slice, oldest first."""
+        found = []
+        for token in self.fs.list_dirs(self._journal):
+            if self.fs.exists(f"{self._journal}/{token}/DONE"):
+                change = json.loads(self.fs.read_text(f"{self._journal}/{token}/change.json"))
+                new, before = ({tuple(part): path for part, path in change[side] if part[0] == key_text(slice_value)} for side in ("new", "before"))
+                if new or before:
+                    found.append((change["time"], token, new, before))
+        return [change[1:] for change in sorted(found, key=lambda change: change[0])]
+
+    def loads(self, slice_value: str | None) -> list[str]:
+        """The names of all loads that changed a slice, oldest first; restoring counts as one."""
+        self.recover()
+        return [token for token, _, _ in self._changes(slice_value)]
+
+    def restore(self, slice_value: str | None, load: str) -> bool:
+        """Put a slice back to what it held just before ``load``; returns whether that changed it.
+
+        The partitions read their former files again, so no row is read or written, and
+        other slices keep what they received since.  An appended load stays known by its
+        name, so its correction needs another one.
+        """
+        self.recover()
+        changes = self._changes(slice_value)
+        if load not in [token for token, _, _ in changes]:
+            raise LookupError(f"no load {load!r} changed slice {slice_value!r} of {self.name}")
+        now = self.locations(key_text(slice_value))
+        then = dict(now)
+        for token, new, before in reversed(changes):
+            then = {part: path for part, path in then.items() if part not in new} | before
+            if token == load:
+                break
+        if then == now:
+            return False
+        missing = [path for part, path in then.items() if now.get(part) != path and not self.fs.exists(path)]
+        if missing:
+            raise LookupError(f"{len(missing)} folders of the former slice are gone, such as {missing[0]}")
+        token = new_token()
+        self._commit(token, token, then, [part for part in now if part not in then])
+        return True
+
     @property
     def _journal(self) -> str:
         return f"{self.location()}/_changes"
@@ -189,12 +242,12 @@ class CatalogTable:
         return finished
 
     def _switch(self, change: dict) -> None:
-        """Take in the partitions of a folder and drop the old ones that they don't replace."""
-        new, there = self._written(f"{self.location()}/{change['folder']}"), set(self.partitions())
+        """Take in the new partitions of a change and drop the former ones that they don't replace."""
+        new, there = {tuple(part): path for part, path in change["new"]}, set(self.partitions())
         for part in new.keys() & there:
             self.spark.sql(f"ALTER TABLE {self._quoted} {spec(part)} SET LOCATION {sql_text(new[part])}")
         self._add({part: path for part, path in new.items() if part not in there})
-        gone = [spec(part) for part in map(tuple, change["old"]) if part in there and part not in new]
+        gone = [spec(part) for part, _ in change["before"] if tuple(part) in there and tuple(part) not in new]
         if gone:
             self.spark.sql(f"ALTER TABLE {self._quoted} DROP IF EXISTS {', '.join(gone)}")
         self.spark.catalog.refreshTable(self.name)
@@ -221,8 +274,20 @@ class CatalogTable:
         rows = self.spark.sql(f"SHOW PARTITIONS {self._quoted}").collect()  # a row per partition
         return [tuple(unescaped(self.spark, part) for part in row[0].split("/")) for row in rows]
 
+    def locations(self, slice_key: str) -> dict[Partition, str]:
+        """The folder of every partition of a slice, as the catalog has it."""
+        jvm, session = self.spark.sparkContext._jvm, self.spark._jsparkSession
+        name = session.sessionState().sqlParser().parseTableIdentifier(self._quoted)
+        wanted = jvm.scala.Option.apply(jvm.org.apache.spark.api.python.PythonUtils.toScalaMap({SLICE_KEY: slice_key}))
+        found = session.sessionState().catalog().listPartitions(name, wanted)
+        parts = [found.apply(i) for i in range(found.size())]
+        return {tuple(part.spec().apply(key) for key in KEYS): jvm.org.apache.hadoop.fs.Path(part.location()).toString() for part in parts}
+
     def stale_folders(self) -> list[str]:
-        """Folders of former versions that no partition reads from any more."""
+        """Folders of former versions that no partition reads from any more.
+
+        Without them, ``restore`` cannot go back to the loads that wrote them.
+        """
         used = {path.split("/version-")[1].split("/")[0] for row in
                 self.spark.table(self.name).select("_metadata.file_path").distinct().collect() for path in [row[0]] if "/version-" in path}
         return [name for name in self.fs.list_dirs(self.location()) if name.startswith("version-") and name[len("version-"):] not in used]

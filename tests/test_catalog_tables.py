@@ -123,3 +123,26 @@ def test_streamed_rows_join_their_batch_once(spark, target, tmp_path, monkeypatc
     spark.createDataFrame([NEW[1]], SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "arriving"))
     run()
     assert bag(target.read()) == expected + Counter([NEW[1]])
+
+
+def test_a_slice_is_restored_without_the_loads_since(spark, target, monkeypatch):
+    rows = spark.createDataFrame(NEW, SCHEMA)
+    for mode, batch in ((BATCH, "b1"), (PURGE, "b3"), (FULL, None)):
+        publish_slice(spark, rows, target, "*", mode, "east", batch)
+        if mode == BATCH:
+            good = bag(target.read_scope("east"))
+    target.append(rows.where("data_src_nm in ('east', 'west')"), "more")
+    others = bag(target.read().where("not data_src_nm <=> 'east'"))
+    bad = target.loads("east")[1]
+    assert len(target.loads("east")) == 4 and target.loads("west") == ["more"]
+    with monkeypatch.context() as patch:  # stops after the restore is noted, before the catalog knows
+        patch.setattr(CatalogTable, "_switch", lambda self, change: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            target.restore("east", bad)
+    assert bag(target.read_scope("east")) != good
+    assert not target.restore("east", bad)  # the change that was noted is finished first
+    assert bag(target.read_scope("east")) == good and bag(target.read().where("not data_src_nm <=> 'east'")) == others
+    assert target.restore("east", target.loads("east")[-1]) and bag(target.read_scope("east")) != good  # a restore can be undone
+    assert target.restore("east", target.loads("east")[0]) and bag(target.read()) == others + Counter([r for r in OLD if r[1] == "east"])
+    with pytest.raises(LookupError):
+        target.restore("west", bad)
