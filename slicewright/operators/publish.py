@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from slicewright.functions.flags import BATCH, FULL, MODES, PURGE
 from slicewright.sources.catalog import CatalogTable
+from slicewright.sources.evolution import fitted
 from slicewright.sources.filetable import FileTable, escape_partition_value
 
 TOMBSTONE = "1"
@@ -186,10 +187,13 @@ class PublishReport:
 
 
 def publish_slice(spark: SparkSession, source: DataFrame, table: FileTable | CatalogTable, select_list: str,
-                  mode: str, slice_value: str, batch: str | None) -> PublishReport:
+                  mode: str, slice_value: str, batch: str | None, widen: bool = False) -> PublishReport:
     """Project a slice of ``source`` with a rule's select list, check its
     scope columns, count it and publish it to ``table``.
 
+    With ``widen``, which needs a ``FileTable``, the columns may differ from the
+    table's: new ones are added to it, and missing ones are NULL in the new rows.
+
     Both counts come from one narrow aggregate over the projection (only the
     batch column is read): the slice's rows in every batch, and the rows this
     mode inserts.  Counting with an aggregate rather than write-time metrics
@@ -203,6 +207,8 @@ def publish_slice(spark: SparkSession, source: DataFrame, table: FileTable | Cat
         missing = [n for n, ok in ((table.slice_col, check.has_slice),
                                    (table.batch_col, check.has_batch)) if not ok]
         raise ValueError(f"select list drops scope column(s) {', '.join(missing)}")
+    if widen:
+        projected = fitted(projected, table.widen(projected.schema))
     inserted = (F.count(F.lit(1)) if mode == FULL
                 else F.count_if(F.coalesce(F.col(table.batch_col) == F.lit(batch), F.lit(False))))
     counts = projected.agg(F.count(F.lit(1)).alias("n"), inserted.alias("inserted")).first()

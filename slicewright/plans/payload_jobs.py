@@ -57,6 +57,15 @@ PUBLISH_FULL_MEMBERS_SQL = """
 SELECT * FROM wh_member_profiles WHERE data_src_nm IS DISTINCT FROM 'east'
 UNION ALL SELECT * FROM pub_member_profiles WHERE data_src_nm = 'east'"""
 
+PUBLISH_SCHEMA_CHANGE_SQL = """
+SELECT * REPLACE (
+  CASE WHEN procedure_detail IS NOT NULL
+       THEN {'code': procedure_detail.code, 'modifier': procedure_detail.modifier, 'units': CAST(NULL AS INTEGER)} END AS procedure_detail,
+  CAST(NULL AS VARCHAR) AS line_note)
+FROM wh_claim_lines WHERE NOT coalesce(data_src_nm IN ('east', 'west'), false)
+UNION ALL SELECT * FROM pub_claim_lines WHERE data_src_nm = 'east'
+UNION ALL SELECT * REPLACE (CAST(NULL AS VARCHAR[]) AS diagnosis_codes) FROM pub_claim_lines WHERE data_src_nm = 'west'"""
+
 SINK_APPEND_SQL = """
 SELECT * FROM wh_claim_lines
 UNION ALL SELECT * FROM pub_claim_lines WHERE batch_id = '2026012801'"""
@@ -237,6 +246,22 @@ def publish_purge_members_job(spark: SparkSession, tables_dir: str) -> DataFrame
                         "publish_purge_members")
 
 
+def publish_schema_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two full loads into a claim-line target that is older than some source columns.
+
+    The target starts without notes and units; the second load's select list leaves out
+    the diagnosis codes.
+    """
+    t = TableFolder(spark, tables_dir)
+    lines, published = t.read("wh_claim_lines"), t.read("pub_claim_lines")
+    table = FileTable(spark, f"{new_run_folder(spark, 'publish_schema_change')}/target")
+    table.create(lines.drop("line_note").withColumn("procedure_detail", F.col("procedure_detail").dropFields("units")))
+    without_codes = ", ".join(name for name in published.columns if name != "diagnosis_codes")
+    for slice_value, select_list in ((DEFAULT_SLICE, "*"), ("west", without_codes)):
+        publish.publish_slice(spark, published, table, select_list, FULL, slice_value, None, widen=True)
+    return table.read().select(lines.columns)
+
+
 def sink_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the current batch's published claim lines to the warehouse table.
 

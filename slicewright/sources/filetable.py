@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slicewright.sources.evolution import widened
 from slicewright.sources.fs import FileSystem
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -150,6 +151,18 @@ class FileTable:
         if not self.fs.exists(self._schema_file):
             self._write_schema(schema)
 
+    def widen(self, schema: T.StructType) -> T.StructType:
+        """Add the columns and struct fields of ``schema`` that the table lacks.
+
+        Only the declared schema changes: rows written before have NULL there.  Returns
+        the new schema.
+        """
+        self.ensure(schema)
+        wide = widened(self.schema(), schema)
+        if wide != self.schema():
+            self._write_schema(wide)
+        return wide
+
     # ------------------------------------------------------------ read, write
     def read(self) -> DataFrame:
         schema = self.schema()
