@@ -7,8 +7,8 @@ record, which names that page and leaves the payload out.
 Both directions go through Spark's own file formats and so reach any storage
 that Spark reaches.  The text format writes raw bytes and ends each row with a
 separator; the separator is a zero byte, which is also the last byte of a gzip
-member of less than 16 MiB.  Larger members are followed by one byte of zero
-padding, which gzip readers skip.
+member of a record of less than 16 MiB.  Larger ones are followed by an empty member,
+which ends with a zero byte too.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ from slicewright.session import new_run_folder
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = ("archive string, offset long, record_type string, record_id string, refers_to string, target_uri string, "
            "payload_digest string, payload_bytes long, valid boolean, payload binary")
+RECORD_START = b"WARC/"
+MEMBER_START = re.compile(rb"\x1f\x8b\x08")
 CHUNK = 1 << 16
 ARCHIVE_RECORDS = 5_000
 
@@ -98,9 +100,12 @@ def page_record(page_id, url: str | None, html: str, first_id, date: str) -> byt
 
 
 def member(data: bytes) -> bytes:
-    """A gzip member without the zero byte that the row separator puts back."""
+    """A gzip member without its last byte, a zero that the row separator puts back.
+
+    That byte is not zero for records of 16 MiB or more, which an empty member follows.
+    """
     packed = gzip.compress(data, 6, mtime=0)
-    return packed[:-1] if packed[-1] == 0 else packed
+    return packed[:-1] if packed[-1] == 0 else packed + gzip.compress(b"", mtime=0)[:-1]
 
 
 class Record(NamedTuple):
@@ -114,10 +119,11 @@ def records(archive: bytes) -> Iterator[Record]:
     """The records of an archive in order, one gzip member after another.
 
     Members are unpacked piece by piece.  The header's Content-Length frames the
-    block, whatever follows it.  A damaged member ends the archive with a last
-    record that is not ``complete``.
+    block, whatever follows it.  Empty members are no records.  A damaged member gives a
+    record that is not ``complete``, and reading goes on at the next member that
+    starts with a record.
     """
-    view, at = memoryview(archive), 0
+    view, at, lost = memoryview(archive), 0, False
     while at < len(view):
         if view[at] == 0:  # zero padding between members
             at += 1
@@ -129,16 +135,23 @@ def records(archive: bytes) -> Iterator[Record]:
                 at = min(at + CHUNK, len(view)) - len(unpacker.unused_data)
                 if fields is None:
                     head += piece
+                    if lost and not head.startswith(RECORD_START[:len(head)]):
+                        raise ValueError("no record")
                     top, end, piece = head.partition(b"\r\n\r\n")
                     if not end:
                         continue
                     fields = _fields(top)
                     need = int(fields["content-length"])
                 block += piece[:need - len(block)]
+            intact = unpacker.eof
         except (zlib.error, KeyError, ValueError):
-            yield Record(start, fields or {}, bytes(block), False)
-            return
-        yield Record(start, fields or {}, bytes(block), unpacker.eof and fields is not None and len(block) == need)
+            intact = False
+        if fields or not (lost or intact and not head):
+            yield Record(start, fields or {}, bytes(block), intact and fields is not None and len(block) == need)
+        lost = not intact
+        if lost:
+            following = MEMBER_START.search(view, start + 1)
+            at = following.start() if following else len(view)
 
 
 def _fields(head: bytes) -> dict[str, str]:

@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import os
+import subprocess
 
 from slicewright.llm import warc
 
@@ -45,6 +46,17 @@ def test_damage_is_reported():
     assert [warc.describe(r)["valid"] for r in warc.records(whole[0] + whole[1][:-30])] == [True, False]
     assert [warc.describe(r)["valid"] for r in warc.records(whole[0] + b"no archive")] == [True, False]
     assert list(warc.records(b"")) == []
+    found = [warc.describe(r) for r in warc.records(whole[0] + whole[1][:-30] + whole[2] + changed[30:] + whole[1])]
+    assert [(r["record_id"], r["valid"]) for r in found if r["valid"]] == [(f"<urn:page:{i}>", True) for i in (0, 2, 1)]
+    assert len(found) == 5
+
+
+def test_other_tools_read_past_a_large_record(spark, tmp_path):
+    """The gzip program stops at a zero byte between members."""
+    warc.write_archives(pages(spark, PAGES[-2:]).coalesce(1), f"{tmp_path}/out")
+    name, = (name for name in os.listdir(f"{tmp_path}/out") if name.startswith("part"))
+    found = subprocess.run(["gzip", "-dc"], stdin=open(f"{tmp_path}/out/{name}", "rb"), capture_output=True, check=True)
+    assert found.stdout.count(b"WARC/1.1\r\n") == 2 and not found.stderr
 
 
 def test_empty_table(spark, tmp_path):
