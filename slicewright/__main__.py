@@ -47,6 +47,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--master", default=None)
         if name == "run-batch":
             p.add_argument("--warehouse", required=True)
+            p.add_argument("--time-limit", type=float, help="most seconds that the load of one table may take")
         else:
             p.add_argument("--output", required=True, help="new folder for the plan")
     args = parser.parse_args(argv)
@@ -72,7 +73,7 @@ def main(argv: list[str] | None = None) -> int:
                                                   spec.lake_tables),
                    Warehouse(spark, f"{root}/targets", seeds=seeds),
                    f"{root}/runs/{spec.source_system}-{spec.batch}-{stamp}")
-    ledger = run_batch(run, spec)
+    ledger = run_batch(run, spec, time_limit=args.time_limit)
     (ledger.groupBy("load_status").count().orderBy("load_status").show(truncate=False))
     return 0
 

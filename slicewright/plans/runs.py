@@ -12,7 +12,8 @@
    select list, check that it keeps the slice and batch columns, count the
    slice, and publish it to the target through a staged write.  Loads of
    different targets run concurrently; loads of one target run in turn.  A
-   failing load fails its own items and the others go on.
+   failing load fails its own items and the others go on, and so does one that
+   takes longer than the time limit.
 4. The per-table results are joined back to every work item.
 
 ``run_batch`` plans the work from the control tables, materialises the plan,
@@ -38,8 +39,9 @@ from slicewright.functions import SUCCESS
 from slicewright.functions.flags import FAILED, SUCCESS_MESSAGE, database_name
 from slicewright.operators import audit, planning
 from slicewright.operators.publish import publish_slice
+from slicewright.plans.control_jobs import LOAD_PLAN_SQL
 from slicewright.plans.spec import DEFAULT_RUN, RunSpec
-from slicewright.session import new_run_folder
+from slicewright.session import new_run_folder, tagged_jobs
 from slicewright.sources.filetable import FileTable, Warehouse
 from slicewright.sources.fs import FileSystem
 from slicewright.sources.folder import SourceCatalog, TableFolder
@@ -55,6 +57,28 @@ REASON_MESSAGES = {
     "missing_table": "source table does not exist",
 }
 
+# Outcomes of the default run, for select lists that keep the slice and the batch.
+# Every failure with a message has the text 'a reason'.
+LOAD_OUTCOMES_SQL = f"""
+WITH plan AS ({LOAD_PLAN_SQL}),
+published AS (
+  SELECT 'pub_claim_lines' AS source_table, data_src_nm, batch_id FROM pub_claim_lines
+  UNION ALL SELECT 'pub_member_profiles', data_src_nm, batch_id FROM pub_member_profiles),
+counts AS (SELECT source_table, data_src_nm, count(*) AS whole, count(*) FILTER (WHERE batch_id = '2026012801') AS batch
+           FROM published WHERE data_src_nm IS NOT NULL GROUP BY ALL),
+checked AS (
+  SELECT p.*, whole, batch, rule_id IS NOT NULL AND file_stem IS NOT NULL AND location IS NOT NULL AS placed,
+         placed AND slice IS NOT NULL AND mode IS NOT NULL AND source_schema = 'lake'
+           AND p.source_table IN (SELECT source_table FROM published) AS loaded
+  FROM plan p LEFT JOIN counts c ON c.source_table = p.source_table AND c.data_src_nm = p.slice)
+SELECT configuration_id AS conf_id, file_id, CASE WHEN loaded THEN 'SUCCESS' ELSE 'FAILED' END AS status,
+       CASE WHEN loaded THEN coalesce(whole, 0) ELSE 0 END AS publish_count,
+       CASE WHEN NOT loaded THEN 0 WHEN mode = 'FULL' THEN coalesce(whole, 0) ELSE coalesce(batch, 0) END AS rows_written,
+       file_stem AS file_name, '' AS path,
+       CASE WHEN rule_id IS NULL THEN '' WHEN loaded THEN 'File processed successfully' ELSE 'a reason' END AS message,
+       CASE WHEN placed THEN split_part(target_name, '.', -1) ELSE '' END AS target_table
+FROM checked"""
+
 _RESULT_SCHEMA = T.StructType([
     T.StructField("_r_table", T.StringType()), T.StructField("_r_status", T.StringType()),
     T.StructField("_r_publish_count", T.LongType()), T.StructField("_r_rows_written", T.LongType()),
@@ -77,12 +101,17 @@ def _error_text(exc: BaseException) -> str:
 
 
 def load_one(spark: SparkSession, load: TableLoad, catalog: SourceCatalog, warehouse: Warehouse,
-             batch: str) -> tuple:
-    """Load one published table; returns its result row, never raises."""
+             batch: str, time_limit: float | None = None) -> tuple:
+    """Load one published table; returns its result row, never raises.
+
+    A load stopped while its rows replace the old ones is finished by the next write to the
+    target, like any other that ends there.
+    """
     try:
-        source = catalog.get(f"{load.source_schema}.{load.source_table}")
-        report = publish_slice(spark, source, warehouse.table(load.target_name),
-                               load.select_list, load.mode, load.slice_value, batch)
+        with tagged_jobs(spark, f"load {load.publish_tablename}", time_limit):
+            source = catalog.get(f"{load.source_schema}.{load.source_table}")
+            report = publish_slice(spark, source, warehouse.table(load.target_name),
+                                   load.select_list, load.mode, load.slice_value, batch)
         return (load.publish_tablename, SUCCESS, report.publish_count, report.rows_written,
                 SUCCESS_MESSAGE)
     except Exception as exc:  # a failing table fails its items only
@@ -90,13 +119,14 @@ def load_one(spark: SparkSession, load: TableLoad, catalog: SourceCatalog, wareh
 
 
 def _run_table_loads(spark: SparkSession, loads: list[TableLoad], catalog: SourceCatalog,
-                     warehouse: Warehouse, batch: str, parallelism: int) -> list[tuple]:
+                     warehouse: Warehouse, batch: str, parallelism: int,
+                     time_limit: float | None) -> list[tuple]:
     by_target: dict[str, list[TableLoad]] = {}
     for load in sorted(loads, key=lambda x: x.publish_tablename):
         by_target.setdefault(load.target_name, []).append(load)
 
     def run_group(group: list[TableLoad]) -> list[tuple]:
-        return [load_one(spark, load, catalog, warehouse, batch) for load in group]
+        return [load_one(spark, load, catalog, warehouse, batch, time_limit) for load in group]
 
     if parallelism <= 1 or len(by_target) <= 1:
         return [r for group in by_target.values() for r in run_group(group)]
@@ -105,9 +135,11 @@ def _run_table_loads(spark: SparkSession, loads: list[TableLoad], catalog: Sourc
 
 
 def run_loads(spark: SparkSession, plan: DataFrame, catalog: SourceCatalog, warehouse: Warehouse,
-              batch: str, parallelism: int = 4) -> DataFrame:
+              batch: str, parallelism: int = 4, time_limit: float | None = None) -> DataFrame:
     """One outcome per planned work item (see the module docstring).
 
+    ``time_limit`` is the most seconds that one table's load may take.
+
     ``plan`` is a ``planning.load_plan`` result; it should be materialised,
     because it is read twice (distinct loads, then the join back).
     """
@@ -119,7 +151,7 @@ def run_loads(spark: SparkSession, plan: DataFrame, catalog: SourceCatalog, ware
                               "target_name", "slice", "select_list", "mode")
                  .distinct().collect())
     loads = [TableLoad(*row) for row in load_rows]
-    results = _run_table_loads(spark, loads, catalog, warehouse, batch, parallelism)
+    results = _run_table_loads(spark, loads, catalog, warehouse, batch, parallelism, time_limit)
     result_df = spark.createDataFrame(results, _RESULT_SCHEMA)
     joined = checked.join(result_df, checked["publish_tablename"] == result_df["_r_table"], "left")
     reason = F.col("_reason")
@@ -185,11 +217,11 @@ def plan_batch(run: BatchRun, spec: RunSpec) -> DataFrame:
     return run.spark.read.schema(plan.schema).parquet(path)
 
 
-def publish_batch(run: BatchRun, spec: RunSpec, parallelism: int = 4) -> DataFrame:
+def publish_batch(run: BatchRun, spec: RunSpec, parallelism: int = 4, time_limit: float | None = None) -> DataFrame:
     """Plan and run the loads of one batch; writes every target and the typed
     outcome table, but not the ledger.  Returns the outcome table."""
     plan = plan_batch(run, spec)
-    outcomes = run_loads(run.spark, plan, run.catalog, run.warehouse, spec.batch, parallelism)
+    outcomes = run_loads(run.spark, plan, run.catalog, run.warehouse, spec.batch, parallelism, time_limit)
     path = f"{run.run_root}/outcomes"
     outcomes.write.mode("errorifexists").parquet(path)
     return run.spark.read.schema(OUTCOMES).parquet(path)
@@ -219,14 +251,14 @@ def record_verdicts(run: BatchRun, spec: RunSpec, outcomes: DataFrame) -> int:
     return unmatched
 
 
-def run_batch(run: BatchRun, spec: RunSpec, parallelism: int = 4) -> DataFrame:
+def run_batch(run: BatchRun, spec: RunSpec, parallelism: int = 4, time_limit: float | None = None) -> DataFrame:
     """Publish one batch end to end; returns the ledger as it stands after.
 
     A run with no work items writes nothing.  Running it again with the same
     parameters changes neither the ledger nor any target.
     """
     run.ledger.recover()
-    outcomes = publish_batch(run, spec, parallelism)
+    outcomes = publish_batch(run, spec, parallelism, time_limit)
     if not outcomes.isEmpty():
         record_verdicts(run, spec, outcomes)
     return run.ledger.read()

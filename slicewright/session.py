@@ -9,7 +9,10 @@ setting a fresh temporary folder is created and registered instead.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +70,34 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     return f"{checkpoint_root(spark)}/slicewright/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def tagged_jobs(spark: SparkSession, label: str, time_limit: float | None = None) -> Iterator[str]:
+    """Tag all Spark jobs that this thread starts, and stop them after ``time_limit`` seconds.
+
+    The tag starts with ``label``, so that one piece of work can be told from others that run
+    at the same time, and cancelled alone.  Work that was stopped raises ``TimeoutError``.
+    """
+    context, done, late = spark.sparkContext, threading.Event(), threading.Event()
+    tag = f"{label.replace(',', ' ')}-{uuid.uuid4().hex[:12]}"
+
+    def watch() -> None:
+        wait = time_limit
+        while not done.wait(wait):
+            late.set()
+            context.cancelJobsWithTag(tag)
+            wait = 1  # the work may start further jobs before it sees the failure
+
+    context.addJobTag(tag)
+    if time_limit is not None:
+        threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield tag
+    except Exception as problem:
+        if late.is_set():
+            raise TimeoutError(f"stopped after {time_limit:g} seconds") from problem
+        raise
+    finally:
+        done.set()
+        context.removeJobTag(tag)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 from slicewright.operators import audit
 from slicewright.plans import runs
 from slicewright.plans.spec import DEFAULT_RUN, RunSpec
+from slicewright.sources.filetable import Warehouse
+from slicewright.sources.folder import SourceCatalog
 from slicewright.sources.schemas import DECLARED
+from tests.helpers import assert_same_bag
 
 TS = dt.datetime(2026, 1, 5, 8, 0, 0)
 
@@ -185,3 +189,24 @@ def test_run_all_systems_keeps_every_ledger_row(spark, sf0001):
     assert changed
     assert all(r.batch_id == DEFAULT_RUN.batch and r.load_date == DEFAULT_RUN.run_date
                for r in changed)
+
+
+def test_outcomes_on_full_tables(spark, sf001, duck_sf001):
+    outcomes = runs.load_outcomes_job(spark, sf001)
+    failed_alike = F.when((F.col("status") == "FAILED") & (F.col("message") != ""), "a reason").otherwise(F.col("message"))
+    assert_same_bag(outcomes.withColumn("message", failed_alike), duck_sf001, runs.LOAD_OUTCOMES_SQL)
+
+
+def test_a_load_over_its_time_limit_fails_alone(spark, tmp_path):
+    def stuck(batches):
+        time.sleep(600)
+        yield from batches
+
+    rows = spark.createDataFrame([(1, "east", "B1", "0")], "v long, data_src_nm string, batch_id string, del_flg string")
+    catalog = SourceCatalog(spark, {"lake.good": rows, "lake.stuck": rows.coalesce(1).mapInArrow(stuck, rows.schema)})
+    warehouse = Warehouse(spark, str(tmp_path))
+    loads = [runs.TableLoad(name, "lake", name, f"mart.{name}", "east", "*", "FULL") for name in ("good", "stuck")]
+    started = time.monotonic()
+    results = {r[0]: r[1:] for r in runs._run_table_loads(spark, loads, catalog, warehouse, "B1", 2, 20)}
+    assert results == {"good": ("SUCCESS", 1, 1, "File processed successfully"), "stuck": ("FAILED", 0, 0, "stopped after 20 seconds")}
+    assert time.monotonic() - started < 120 and warehouse.table("mart.good").read().count() == 1
