@@ -148,15 +148,20 @@ def _lake(spark: SparkSession, t: TableFolder) -> SourceCatalog:
 
 
 def scan_published_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The published table that the winning rule of ``pub_claim_lines`` names,
-    read through the source catalog."""
+    """The published table that a rule of ``pub_claim_lines`` names, read
+    through the source catalog.
+
+    Rules may name a schema that lacks the table, so the first active rule whose
+    table exists counts; those of the default source system come first."""
     t = TableFolder(spark, tables_dir)
-    rule = (planning.winning_rules(t.rules(), DEFAULT_RUN.source_system)
-            .where(F.col("source_table") == F.lit("pub_claim_lines"))
-            .select("source_schema", "source_table").first())
+    catalog, name = _lake(spark, t), F.concat_ws(".", "source_schema", "source_table")
+    rule = (planning.active_rules(t.rules())
+            .where((F.col("source_table") == F.lit("pub_claim_lines")) & name.isin(catalog.names()))
+            .orderBy(F.col("source_system") != F.lit(DEFAULT_RUN.source_system), *planning.RULE_ORDER)
+            .select(name.alias("name")).first())
     if rule is None:
-        raise LookupError("no active rule names pub_claim_lines")
-    return _lake(spark, t).get(f"{rule.source_schema}.{rule.source_table}")
+        raise LookupError("no active rule names a published table pub_claim_lines")
+    return catalog.get(rule.name)
 
 
 def filter_slice_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from slicewright.operators import audit
 from slicewright.plans import runs
+from slicewright.plans.operator_jobs import scan_published_job
 from slicewright.plans.spec import DEFAULT_RUN, RunSpec
 from slicewright.sources.filetable import Warehouse
 from slicewright.sources.folder import SourceCatalog
@@ -166,6 +167,16 @@ def test_restart_after_stop_equals_one_run(spark, sf001):
     assert _snapshot(stopped, names) == _snapshot(whole, names)
 
 
+def test_scan_passes_over_rules_whose_table_is_missing(spark, tmp_path):
+    rule = lambda number, schema, system: {"rule_id": number, "source_schema": schema, "source_table": "pub_claim_lines", "target_schema": "mart",
+                                           "target_table": f"t{number}", "data_load_flag": "A", "source_system": system}
+    tables = {"replicate_rules": [rule(1, "lake_stage", "crm"), rule(2, "lake", "erp")], "pub_member_profiles": [],
+              "pub_claim_lines": [{"claim_line_id": 7}, {"claim_line_id": 7}]}
+    for name, rows in tables.items():
+        write_table(spark, tmp_path, name, rows)
+    assert [r.claim_line_id for r in scan_published_job(spark, str(tmp_path)).collect()] == [7, 7]
+
+
 def test_ledger_changes_lists_exactly_the_changed_rows(spark, small_folder):
     run = runs.prepare_run(spark, small_folder, SPEC, "changes")
     before = run.control.ledger()
