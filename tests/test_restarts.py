@@ -53,6 +53,37 @@ def test_first_copy_that_stops_before_the_schema(spark, tmp_path, monkeypatch):
     assert sorted(r.v for r in table().read().collect()) == [1, 2]
 
 
+def test_only_replaced_slices_are_copied(spark, tmp_path, monkeypatch):
+    seed = spark.createDataFrame([("east", "1", 1), ("east", "2", 2), ("we st", "1", 3), (None, "1", 4)],
+                                 "data_src_nm string, batch_id string, v int")
+    table = lambda: FileTable(spark, f"{tmp_path}/t", seed=seed, by_slice=True)
+    values = lambda: sorted(r.v for r in table().read().collect())
+    new = spark.createDataFrame([("east", "2", 5)], seed.schema)
+
+    def stop(self, stage, scope):
+        raise Stopped
+
+    with monkeypatch.context() as patch:
+        patch.setattr(FileTable, "_promote", stop)
+        with pytest.raises(Stopped):
+            table().replace(new, "east", ["2"])
+    assert values() == [1, 2, 3, 4]
+    table().recover()
+    assert values() == [1, 3, 4, 5]
+    assert [x for x in table().fs.list_dirs(f"{tmp_path}/t") if "=" in x] == ["data_src_nm=east"]
+    table().replace(new.limit(0), "we st")
+    assert values() == [1, 4, 5]
+
+
+def test_promotion_does_not_shuffle_staged_rows(spark, tmp_path, monkeypatch):
+    table, plans = FileTable(spark, f"{tmp_path}/t"), []
+    rows = spark.createDataFrame([("east", str(i % 3), i) for i in range(30)], "data_src_nm string, batch_id string, v int")
+    table.ensure(rows.schema)
+    monkeypatch.setattr("slicewright.sources.filetable.rebalanced", lambda df, *cols: plans.append(cols) or df.hint("rebalance", *cols))
+    table.replace(rows, "east")
+    assert len(plans) == 1 and sorted(r.v for r in table.read().collect()) == list(range(30))
+
+
 def test_upsert_that_stops_while_buckets_are_replaced(spark, tmp_path, monkeypatch):
     table = lambda: KeyedTable(spark, f"{tmp_path}/t", ["k"], buckets=2)
     table().upsert(spark.createDataFrame([(i, 0) for i in range(9)], "k int, v int"))
