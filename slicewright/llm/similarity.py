@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewright.llm.components import link_by_keys
-from slicewright.llm.tables import read_table, written
+from slicewright.llm.tables import likely_among, read_table, written
 from slicewright.llm.tokens import by_size
 from slicewright.llm.words import BASE, SPACES, hash_words, mix, shingle_sets, windows
 
@@ -68,7 +68,7 @@ def frequency_levels(documents: DataFrame, words: int) -> np.ndarray:
         return np.zeros(1 << COUNTER_BITS, np.uint8)
     counts = np.concatenate([np.frombuffer(row.counts, np.int64) for row in sorted(parts)])
     usual = np.median(counts)
-    above = (counts - usual) / (6 * np.sqrt(usual) + 20)
+    above = (counts - usual) / (4 * np.sqrt(usual) + 8)
     return np.where(above >= 1, 1 + np.log2(np.maximum(above, 1)), 0).astype(np.uint8)
 
 
@@ -198,7 +198,8 @@ def similar(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
     pairs = pairs.select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(possible, "a long, b long")
     pairs = written(pairs, "candidates")
-    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes, "node").select("doc_id").distinct()
+    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes, "node").select(F.col("doc_id").alias("wanted")).distinct()
+    needed = written(needed, "needed")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches):
@@ -206,7 +207,7 @@ def similar(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int
             yield pa.RecordBatch.from_arrays([pa.array([node_of(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())],
                                              names=["node", "shingles"])
 
-    wanted = documents.join(needed.withColumnRenamed("doc_id", "wanted"), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+    wanted = likely_among(documents, "doc_id", needed).join(needed, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
     found = written(wanted.select("text").mapInArrow(sets, "node long, shingles binary"), "sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

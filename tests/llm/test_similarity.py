@@ -10,6 +10,7 @@ import pytest
 from slicewright.llm import components as components_module
 from slicewright.llm import similarity
 from slicewright.llm.components import components
+from slicewright.llm.tables import likely_among
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -86,3 +87,24 @@ def test_components_of_long_paths_and_stars(spark):
 def test_job_equals_all_pairs(spark, sf0001):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
     assert sorted(map(tuple, similarity.near_duplicates_job(spark, sf0001).collect())) == brute_force(docs, 4, 85)
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_rows_that_no_id_names_are_left_out_before_the_join(spark, kind):
+    rows = spark.range(20_000).selectExpr(f"cast(nullif(id, 7) as {kind}) as doc_id", "id as text")
+    ids = spark.range(0, 20_000, 100).selectExpr(f"cast(id as {kind}) as wanted").union(spark.sql(f"select cast(null as {kind})"))
+    found = likely_among(rows, "doc_id", ids)
+    texts = {r.text for r in found.collect()}
+    assert found.columns == rows.columns and {7, *range(0, 20_000, 100)} <= texts and len(texts) < 220
+    assert likely_among(rows, "doc_id", ids.limit(0)).count() == 0
+
+
+def test_only_documents_of_possible_pairs_are_read_again(spark, monkeypatch):
+    """Made-up texts, two of them alike."""
+    moved = []
+    monkeypatch.setattr(similarity, "likely_among", lambda *given: moved.append(likely_among(*given)) or moved[-1])
+    docs = [(i, " ".join(f"w{i}-{k}" for k in range(30))) for i in range(300)]
+    docs.append((300, docs[5][1] + " end"))
+    got = {r.doc_id: r.component_id for r in similarity.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {**{i: i for i in range(300)}, 300: 5}
+    assert sum(rows.count() for rows in moved) < 10
