@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewright.llm.components import link_by_keys
-from slicewright.llm.tables import likely_among, read_table, written
+from slicewright.llm.tables import likely_among, read_table, small_batches, written
 from slicewright.llm.tokens import by_size
 from slicewright.llm.words import BASE, SPACES, hash_words, mix, shingle_sets, windows
 
@@ -141,6 +141,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     if not 50 < percent <= 100:
         raise ValueError("percent must be over 50 and at most 100")
     documents = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    small_batches(documents.sparkSession)
     context = documents.sparkSession.sparkContext
     levels = context.broadcast(frequency_levels(documents, words))
 

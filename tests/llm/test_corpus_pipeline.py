@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from slicewright.llm import mixing
+from slicewright.llm.tables import BATCH_BYTES
 
 
 def test_each_domain_keeps_its_target(spark, data_root):
@@ -28,3 +30,19 @@ def test_one_row_of_each_group_stays(spark):
     kept = corpus_pipeline.distinct(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (2, two), (None, three), (3, None), (3, None), (4, "")], key=str)
+
+
+def test_long_texts_go_to_python_in_small_batches(spark):
+    """Made-up texts of 30 kB; a limit that the session has already stays."""
+    docs = spark.range(0, 2000, 1, 1).selectExpr("id as doc_id", "repeat('some words ', 2700) as text", "'en' as lang")
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"]) for batch in batches)
+    before = spark.conf.get(BATCH_BYTES, None)
+    try:
+        spark.conf.unset(BATCH_BYTES)
+        corpus_pipeline.identified(spark, docs, "")
+        assert max(row.size for row in docs.mapInArrow(sizes, "size long").collect()) < 5_000_000
+        spark.conf.set(BATCH_BYTES, "1000000")
+        corpus_pipeline.identified(spark, docs, "")
+        assert spark.conf.get(BATCH_BYTES) == "1000000"
+    finally:
+        spark.conf.set(BATCH_BYTES, before) if before else spark.conf.unset(BATCH_BYTES)
