@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from slicewright.llm import mixing
-from slicewright.llm.tables import BATCH_BYTES
+from slicewright.llm.tables import BATCH_BYTES, READ_ROWS, small_batches
 
 
 def test_each_domain_keeps_its_target(spark, data_root):
@@ -46,3 +46,22 @@ def test_long_texts_go_to_python_in_small_batches(spark):
         assert spark.conf.get(BATCH_BYTES) == "1000000"
     finally:
         spark.conf.set(BATCH_BYTES, before) if before else spark.conf.unset(BATCH_BYTES)
+
+
+def test_texts_are_read_and_sent_about_a_megabyte_at_a_time(spark):
+    """Made-up texts of 30 kB; limits that the session has already stay."""
+    docs = spark.range(0, 500, 1, 1).selectExpr("id as doc_id", "repeat('some words ', 2700) as text")
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"]) for batch in batches)
+    before = {name: spark.conf.get(name, None) for name in (BATCH_BYTES, READ_ROWS)}
+    try:
+        for name in before:
+            spark.conf.unset(name)
+        small_batches(spark)
+        assert max(row.size for row in docs.mapInArrow(sizes, "size long").collect()) < 1_500_000
+        assert int(spark.conf.get(READ_ROWS)) <= 512
+        spark.conf.set(READ_ROWS, "100")
+        small_batches(spark)
+        assert spark.conf.get(READ_ROWS) == "100"
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value else spark.conf.unset(name)
